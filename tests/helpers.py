@@ -6,14 +6,19 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v, digits):
+    if isinstance(v, np.generic):
+        v = v.item()
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (float, Decimal)):
         return round(float(v), digits)
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
