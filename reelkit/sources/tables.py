@@ -49,10 +49,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a file stream with its fixed schema.
 
-    The folder of the table (or the table file itself) is watched; files that
-    land there later are picked up by the next micro-batch.
+    The dataset folder is watched for files named like the table
+    (``<name>.parquet``, or ``<name>-<anything>.parquet`` for later
+    deliveries); new files are picked up by the next micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(data_dir.rstrip("/"))
