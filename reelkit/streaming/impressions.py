@@ -11,7 +11,7 @@ from ..plans.click_model import (IMPRESSION_COLUMNS, load_click_model, member_at
 from ..plans.ingest import CURRENT_RATINGS_SCHEMA, merge_ratings
 from ..session import work_dir
 from ..sources.tables import stream_table
-from .sinks import StreamJob, append_handler, run_stream, versioned_handler
+from .sinks import STATE_LAYOUT, StreamJob, append_handler, run_stream, versioned_handler
 
 FIRST_IMPRESSION = ("imp_id", "shown_at")
 
@@ -28,7 +28,7 @@ def stream_ctr_by_slot_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     counts per (slot, hour of shown_at) are added into a versioned table.
     """
     imp = _impressions(spark, data_dir, ["shown_at", "slot", "clicked"])
-    root = work_dir(spark, data_dir, "streams", "ctr_by_slot_hourly")
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "ctr_by_slot_hourly")
     schema = ("slot STRING, window_start TIMESTAMP, n_impressions BIGINT, n_labelled BIGINT, "
               "n_clicks BIGINT")
 
@@ -56,7 +56,7 @@ def stream_score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = load_click_model(spark, data_dir)
     members = member_attributes(spark, data_dir)
-    root = work_dir(spark, data_dir, "streams", "score_impressions")
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "score_impressions")
     handle, read = append_handler(spark, root, "imp_id BIGINT, probability DOUBLE",
                                   lambda df: score_impressions(model, df, members))
     imp = _impressions(spark, data_dir, IMPRESSION_COLUMNS)
@@ -66,6 +66,6 @@ def stream_score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every micro-batch of rating events into the versioned current-ratings table."""
     ratings = stream_table(spark, data_dir, "ratings")
-    root = work_dir(spark, data_dir, "streams", "ratings_upsert")
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "ratings_upsert")
     handle, read = versioned_handler(spark, root, CURRENT_RATINGS_SCHEMA, merge_ratings)
     return run_stream(StreamJob(ratings, root, handle, read))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..session import work_dir
 from ..sources.tables import stream_table
-from .sinks import StreamJob, append_handler, run_stream, versioned_handler
+from .sinks import STATE_LAYOUT, StreamJob, append_handler, run_stream, versioned_handler
 
 PLAY_COLUMNS = ["play_id", "member_id", "movie_id", "started_at", "received_at",
                 "watch_seconds", "device"]
@@ -35,14 +35,14 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_append(spark: SparkSession, data_dir: str, name: str, schema,
                 transform) -> DataFrame:
-    root = work_dir(spark, data_dir, "streams", name)
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, name)
     handle, read = append_handler(spark, root, schema, transform)
     return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY)
 
 
 def _run_versioned(spark: SparkSession, data_dir: str, name: str, schema: str, merge
                    ) -> DataFrame:
-    root = work_dir(spark, data_dir, "streams", name)
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, name)
     handle, read = versioned_handler(spark, root, schema, merge)
     return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY)
 
@@ -91,7 +91,7 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
     distinct viewers stay exact.  Because only first arrivals reach the
     merge, a play is counted once however often it is delivered.
     """
-    root = work_dir(spark, data_dir, "streams", "plays_per_movie_hourly")
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "plays_per_movie_hourly")
     schema = ("movie_id BIGINT, window_start TIMESTAMP, n_plays BIGINT, watch_seconds BIGINT, "
               "members ARRAY<BIGINT>")
     ws = F.when(F.col("watch_seconds").between(0, 86400), F.col("watch_seconds"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -17,8 +18,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # A fresh checkpoint folder per test run, so streams start from scratch.
+    scratch = tempfile.mkdtemp(prefix="reelkit-tests-")
     session = build_session("local[4]", "reelkit-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g", "spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -41,3 +44,8 @@ def duck(sf_dir):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
