@@ -96,6 +96,28 @@ def test_exact_and_near_duplicates_on_planted_text(spark):
     assert all(truth[k] >= 0.8 and abs(truth[k] - v) < 1e-9 for k, v in near.items())
 
 
+def _near_duplicate_truth(bodies: pd.DataFrame) -> dict[tuple[int, int], float]:
+    """Jaccard similarity of every pair of distinct cleaned texts, by brute force."""
+    texts: dict[str, int] = {}
+    for rid, body in zip(bodies.review_id, bodies.body):
+        if isinstance(body, str) and _clean(body):
+            t = _clean(body).lower()
+            texts[t] = min(texts.get(t, rid), rid)
+    sh = {rid: {t[i:i + 5] for i in range(max(len(t) - 4, 1))} for t, rid in texts.items()}
+    return {(a, b): len(sh[a] & sh[b]) / len(sh[a] | sh[b])
+            for a, b in itertools.combinations(sorted(sh), 2)}
+
+
+def test_near_duplicates_match_brute_force_on_tables(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        truth = _near_duplicate_truth(pd.read_parquet(os.path.join(folder, "reviews.parquet")))
+        near = {(r.review_id_a, r.review_id_b): r.jaccard
+                for r in reviews.near_duplicate_reviews(spark, folder).collect()}
+        high = {k for k, v in truth.items() if v >= 0.9}
+        assert len(high & set(near)) >= 0.9 * len(high)
+        assert all(truth[k] >= 0.8 and abs(truth[k] - v) <= 1e-9 * truth[k] for k, v in near.items())
+
+
 def test_text_folds_agree_for_equal_texts(spark):
     folder = _reviews_dir(ODD_REVIEWS + [(12, 12, 5, "Ｇｒｅａｔ movie!<br/>Loved\tit 😀  100%")])
     folds = {r.review_id: r.fold for r in reviews.review_text_hash_folds(spark, folder).collect()}
