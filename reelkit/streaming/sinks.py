@@ -26,7 +26,7 @@ from .state import first_arrival_batches
 # Folder segment naming the layout of checkpoints and state tables; a change
 # of a job's state layout bumps it, so old checkpoints are never resumed by
 # a job that cannot read them.
-STATE_LAYOUT = "layout1"
+STATE_LAYOUT = "layout2"
 
 
 @dataclass

@@ -3,10 +3,13 @@
 Per micro-batch: the earliest copy of each key within the batch is chosen
 with a grouped minimum, then keys already emitted by earlier batches are
 removed with an anti-join against the emitted rows of the re-delivery
-horizon (a day of arrivals; copies of a play arrive within hours).  The
-emitted rows of batch N are written to their own folder, partitioned by
-arrival date, so the look-back reads only the folders of the horizon, and a
-batch replayed after a failure rewrites exactly the same folder.
+horizon (a day of arrivals; copies of a play arrive within hours).  The keys
+and arrival times emitted by batch N are written to their own folder,
+partitioned by arrival date, so the look-back reads only the folders of the
+horizon, and a batch replayed after a failure rewrites exactly the same
+folder.  The batch's first arrivals come from the cached batch and the
+look-back files, both unchanged by a replay, so the handler sees the same
+rows again.
 
 Copies can land in the same micro-batch, which is why Spark's built-in
 ``dropDuplicates`` (keeping whichever copy it meets first) is not used.
@@ -32,8 +35,8 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _with_partitions(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch", LongType()),
+def _emitted_schema(schema: StructType, key: str, arrival: str) -> StructType:
+    return StructType([schema[key], schema[arrival], StructField("batch", LongType()),
                        StructField("arrival_date", DateType())])
 
 
@@ -56,17 +59,22 @@ def first_arrival_batches(root: str, key: str, arrival: str,
         if _exists(spark, emitted_root):
             lo_micros = int(first_micros) - horizon_seconds * 1_000_000
             lo_day = F.date_from_unix_date(F.lit(lo_micros // MICROS_PER_DAY))
-            prev = (spark.read.schema(_with_partitions(batch.schema)).parquet(emitted_root)
+            prev = (spark.read.schema(_emitted_schema(batch.schema, key, arrival))
+                    .parquet(emitted_root)
                     .where((F.col("batch") < batch_id) & (F.col("arrival_date") >= lo_day)
                            & (F.unix_micros(F.col(arrival)) >= lo_micros))
                     .select(key))
             new = firsts.join(prev, key, "left_anti")
-        (new.withColumn("arrival_date", utc_date(arrival))
+        # Only the keys and arrival times are kept for later look-backs.  A
+        # range partitioning on (date, key) gives each task a contiguous span
+        # of dates, so a batch covering many days writes about one file per
+        # task and date boundary instead of one per task and date, and a busy
+        # day is still split over several tasks by key.
+        (new.select(key, arrival).withColumn("arrival_date", utc_date(arrival))
+         .repartitionByRange("arrival_date", key)
          .write.mode("overwrite").partitionBy("arrival_date")
          .parquet(f"{emitted_root}/batch={batch_id}"))
+        handle(new.select(*batch.columns), batch_id)
         firsts.unpersist()
-        emitted = spark.read.schema(StructType(batch.schema.fields)).parquet(
-            f"{emitted_root}/batch={batch_id}")
-        handle(emitted.select(*batch.columns), batch_id)
 
     return run
