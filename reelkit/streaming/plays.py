@@ -146,33 +146,49 @@ def stream_member_watch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_versioned(spark, data_dir, "member_watch_totals", schema, merge)
 
 
-def merge_sessions(current: DataFrame, plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def merge_sessions(current: DataFrame, plays: DataFrame, gap_seconds: int = 1800,
+                   chunk_seconds: int = 3600) -> DataFrame:
     """Sessions of the union of known sessions and new plays, per member.
 
     A session is a maximal run of plays whose consecutive starts are less
     than ``gap_seconds`` apart, so it can be treated as the interval from its
     first to its last start.  New plays are intervals of one point; sorting a
-    member's intervals and joining each to the previous one when it begins
-    less than ``gap_seconds`` after the previous one's last start gives the
+    member's intervals and joining each to the ones before it when it begins
+    less than ``gap_seconds`` after the latest of their last starts gives the
     sessions of all plays.  Only members with new plays are recomputed.
+
+    Ordering never runs over a whole member: intervals are ordered within
+    (member, hour of their first start), and the member-wide windows run over
+    one summary row per non-empty hour (its latest last start and its number
+    of session openings), so a very active account is spread over many tasks.
     """
+    gap = gap_seconds * 1_000_000
     pts = plays.groupBy("member_id", "started_at").agg(F.count(F.lit(1)).alias("n_plays")).select(
-        "member_id", F.col("started_at").alias("first"), F.col("started_at").alias("last"),
-        "n_plays")
+        "member_id", F.unix_micros("started_at").alias("first"),
+        F.unix_micros("started_at").alias("last"), "n_plays")
     touched = pts.select("member_id").distinct()
-    old = current.select("member_id", F.col("session_start").alias("first"),
-                         (F.col("session_end") - F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("last"),
-                         "n_plays")
-    affected = old.join(touched, "member_id", "left_semi").unionByName(pts)
-    w = Window.partitionBy("member_id").orderBy("first", "last")
-    prev_last = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = (prev_last.isNull()
-             | (F.unix_micros("first") - F.unix_micros(prev_last) >= gap_seconds * 1_000_000))
-    tagged = affected.withColumn("_open", opens.cast("int")).withColumn(
-        "_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    rebuilt = tagged.groupBy("member_id", "_sid").agg(
-        F.min("first").alias("session_start"),
-        (F.max("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+    old = current.select("member_id", F.unix_micros("session_start").alias("first"),
+                         (F.unix_micros("session_end") - gap).alias("last"), "n_plays")
+    affected = (old.join(touched, "member_id", "left_semi").unionByName(pts)
+                .withColumn("_chunk", F.floor(F.col("first") / (chunk_seconds * 1_000_000))))
+    in_chunk = Window.partitionBy("member_id", "_chunk").orderBy("first", "last")
+    by_chunk = Window.partitionBy("member_id").orderBy("_chunk")
+    earlier = Window.unboundedPreceding
+
+    chunks = affected.groupBy("member_id", "_chunk").agg(F.max("last").alias("_chunk_last"))
+    chunks = chunks.withColumn("_before_last", F.max("_chunk_last").over(by_chunk.rowsBetween(earlier, -1)))
+    rows = affected.join(chunks.select("member_id", "_chunk", "_before_last"), ["member_id", "_chunk"])
+    prev_last = F.greatest(F.max("last").over(in_chunk.rowsBetween(earlier, -1)), F.col("_before_last"))
+    rows = rows.withColumn("_open", (prev_last.isNull() | (F.col("first") - prev_last >= gap)).cast("int"))
+    rows = rows.withColumn("_local", F.sum("_open").over(in_chunk.rowsBetween(earlier, Window.currentRow)))
+
+    opens = rows.groupBy("member_id", "_chunk").agg(F.sum("_open").alias("_n_open"))
+    opens = opens.withColumn("_offset", F.coalesce(
+        F.sum("_n_open").over(by_chunk.rowsBetween(earlier, -1)), F.lit(0)))
+    rows = rows.join(opens.select("member_id", "_chunk", "_offset"), ["member_id", "_chunk"])
+    rebuilt = rows.groupBy("member_id", (F.col("_offset") + F.col("_local")).alias("_sid")).agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        F.timestamp_micros(F.max("last") + gap).alias("session_end"),
         F.sum("n_plays").cast("bigint").alias("n_plays")).drop("_sid")
     kept = current.join(touched, "member_id", "left_anti")
     return kept.unionByName(rebuilt.select("member_id", "session_start", "session_end", "n_plays"))

@@ -149,3 +149,46 @@ def test_uniform_sampling_weights_are_reproducible(spark):
     u1 = [r.u for r in df.select(_uniform(F.col("a"), F.col("b")).alias("u")).collect()]
     u2 = [r.u for r in df.repartition(7).orderBy("a").select(_uniform(F.col("a"), F.col("b")).alias("u")).collect()]
     assert u1 == u2 and all(0 <= u < 1 for u in u1) and 0.4 < np.mean(u1) < 0.6
+
+
+def _gap_sessions(starts: list[dt.datetime], gap: dt.timedelta) -> list[tuple]:
+    """(first, last + gap, count) of runs of sorted starts less than ``gap`` apart."""
+    out, run = [], []
+    for s in sorted(starts):
+        if run and s - run[-1] >= gap:
+            out.append((run[0], run[-1] + gap, len(run)))
+            run = []
+        run.append(s)
+    if run:
+        out.append((run[0], run[-1] + gap, len(run)))
+    return out
+
+
+def test_incremental_session_merge_equals_one_pass(spark):
+    from reelkit.streaming.plays import merge_sessions
+    t0 = dt.datetime(2026, 3, 1, 22, 50, tzinfo=dt.timezone.utc)
+    m = dt.timedelta(minutes=1)
+    batches = [
+        # Member 1: a play every 20 minutes for six hours, across several hours and a day.
+        [(1, t0 + 20 * i * m) for i in range(0, 18, 2)] + [(2, t0), (2, t0 + 40 * m), (3, t0)],
+        # Odd rows: the missing plays of member 1's chain arrive later, a play bridges
+        # member 2's two sessions, a start repeats exactly, and a gap of exactly 30 minutes.
+        [(1, t0 + 20 * i * m) for i in range(1, 18, 2)] + [(2, t0 + 20 * m), (3, t0),
+                                                            (3, t0 + 30 * m), (4, t0 + 59 * m)],
+        [(4, t0 + 61 * m), (4, t0 + 200 * m), (2, t0 + 69 * m)],
+    ]
+    schema = "member_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_plays BIGINT"
+    current = spark.createDataFrame([], schema)
+    for rows in batches:
+        plays = spark.createDataFrame(rows, "member_id BIGINT, started_at TIMESTAMP")
+        current = spark.createDataFrame(merge_sessions(current, plays).collect(), schema)
+    got = sorted((r.member_id, r.session_start.replace(tzinfo=dt.timezone.utc),
+                  r.session_end.replace(tzinfo=dt.timezone.utc), r.n_plays)
+                 for r in current.collect())
+    by_member: dict[int, list] = {}
+    for rows in batches:
+        for member, start in rows:
+            by_member.setdefault(member, []).append(start)
+    want = sorted((member, *s) for member, starts in by_member.items()
+                  for s in _gap_sessions(starts, 30 * m))
+    assert got == want
