@@ -30,13 +30,18 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+# Copies of a play received at the same instant are ordered by these columns
+# (nulls first), then by any further requested columns.
+PLAY_TIE_ORDER = ("started_at", "watch_seconds", "member_id", "movie_id")
+
+
 def distinct_plays(plays: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
-    """One row per ``play_id``, the earliest-received copy.
+    """One row per ``play_id``: its earliest-received copy, with all of ``cols``.
 
-    Copies of a play agree on everything but ``received_at``; the returned
-    frame has ``play_id``, ``received_at`` and ``cols``.
+    Copies of a play may differ in any column, so the whole earliest copy is
+    kept; the returned frame has ``play_id``, ``received_at`` and ``cols``.
     """
-    payload = [c for c in cols if c not in ("play_id", "received_at")]
+    payload = [c for c in dict.fromkeys(cols) if c not in ("play_id", "received_at")]
     return first_by(plays, ["play_id"], ["received_at"], payload)
 
 
@@ -46,20 +51,20 @@ def valid_plays(plays: DataFrame, cols: Sequence[str], start: str | None = "2026
 
     A play counts when its earliest copy has ``started_at`` from ``start`` up
     to its ``received_at`` (and before ``end`` when given) and a watch time of
-    0 to 86400 seconds.  Conditions on columns that copies share are applied
-    before de-duplication, so they reach the Parquet scan as pushed filters;
-    the ``received_at`` bound is applied to the kept copy.
+    0 to 86400 seconds.  Copies of a play need not agree, so every condition
+    applies to the kept copy, after de-duplication: filtering copies first
+    could promote a later copy of a play whose earliest copy is unusable.
+    Only the needed columns are read, and the de-duplication is one hash
+    aggregation with a map-side partial step.
     """
-    cond = valid_watch_seconds("watch_seconds")
+    cond = valid_watch_seconds("watch_seconds") & (F.col("started_at") <= F.col("received_at"))
     if start:
         cond = cond & (F.col("started_at") >= utc_ts(start))
     if end:
         cond = cond & (F.col("started_at") < utc_ts(end))
     if members_only:
         cond = cond & F.col("member_id").isNotNull()
-    need = list(dict.fromkeys(["started_at", "watch_seconds", *cols]))
-    kept = distinct_plays(plays.where(cond), need)
-    return kept.where(F.col("started_at") <= F.col("received_at"))
+    return distinct_plays(plays, [*PLAY_TIE_ORDER, *cols]).where(cond)
 
 
 def current_ratings(ratings: DataFrame, before: str | None = None) -> DataFrame:

@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from ..functions.clean import paid_cny, valid_rating
 from ..functions.time import utc_ts
-from .dedup import distinct_plays
+from .dedup import first_by
 
 
 def play_activity(plays: DataFrame, before: str | None = None) -> DataFrame:
     """Per member: distinct plays, distinct titles and watch hours.
 
-    Every distinct ``play_id`` of the member counts (no validity filter);
-    watch hours skip null and negative watch times.
+    Every distinct ``play_id`` among the member's rows counts (no validity
+    filter); title and watch time come from the member's earliest copy of
+    the play, and watch hours skip null and negative watch times.
     """
     src = plays.where(F.col("member_id").isNotNull())
     if before:
         src = src.where(F.col("started_at") < utc_ts(before))
-    per_play = distinct_plays(src, ["member_id", "movie_id", "watch_seconds"])
+    per_play = first_by(src, ["member_id", "play_id"], ["received_at"], ["movie_id", "watch_seconds"])
     ws = F.when(F.col("watch_seconds") >= 0, F.col("watch_seconds"))
     return per_play.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n_plays"),

@@ -22,7 +22,9 @@ from ..sources.tables import read_table
 VALID_PLAYS_SQL = """
 first_copy AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY received_at) AS rn FROM plays)
+    SELECT *, row_number() OVER (
+      PARTITION BY play_id ORDER BY received_at, started_at NULLS FIRST, watch_seconds NULLS FIRST,
+        member_id NULLS FIRST, movie_id NULLS FIRST, device NULLS FIRST) AS rn FROM plays)
   WHERE rn = 1
 ), valid AS (
   SELECT * FROM first_copy
@@ -115,6 +117,51 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.coalesce("retained", F.lit(0)) / F.col("cohort_size")).alias("retention_rate")))
 
 
+ACTIVITY_END_SQL = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+DAILY_ACTIVE_MEMBERS_SQL = f"""
+WITH {VALID_PLAYS_SQL}, p AS (
+  SELECT member_id, (started_at AT TIME ZONE 'UTC')::DATE AS day, watch_seconds FROM valid
+  WHERE member_id IS NOT NULL AND started_at < {ACTIVITY_END_SQL}
+), days AS (
+  SELECT d::DATE AS day FROM range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)
+), daily AS (
+  SELECT day, COUNT(DISTINCT member_id) AS dau, COUNT(*) AS n_plays,
+         SUM(watch_seconds) / 3600.0 AS watch_hours
+  FROM p GROUP BY day
+), weekly AS (
+  SELECT d.day, COUNT(DISTINCT p.member_id) AS wau
+  FROM days d JOIN p ON p.day BETWEEN d.day - 6 AND d.day GROUP BY d.day
+)
+SELECT day, COALESCE(dau, 0)::BIGINT AS dau, COALESCE(wau, 0)::BIGINT AS wau,
+       COALESCE(n_plays, 0)::BIGINT AS n_plays, COALESCE(watch_hours, 0.0)::DOUBLE AS watch_hours
+FROM days LEFT JOIN daily USING (day) LEFT JOIN weekly USING (day)
+"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH {VALID_PLAYS_SQL}, cohorts AS (
+  SELECT member_id, date_trunc('month', signup_at AT TIME ZONE 'UTC')::DATE AS cohort_month
+  FROM members
+  WHERE signup_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND signup_at < {ACTIVITY_END_SQL}
+), sizes AS (
+  SELECT cohort_month, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+), grid AS (
+  SELECT cohort_month, cohort_size, o AS month_offset,
+         (cohort_month + to_months(o))::DATE AS month
+  FROM sizes, range(0, 6) t(o) WHERE (cohort_month + to_months(o))::DATE <= DATE '2026-06-01'
+), active AS (
+  SELECT DISTINCT member_id, date_trunc('month', started_at AT TIME ZONE 'UTC')::DATE AS month
+  FROM valid WHERE member_id IS NOT NULL AND started_at < {ACTIVITY_END_SQL}
+)
+SELECT g.cohort_month, g.month_offset::INT AS month_offset, g.cohort_size,
+       COUNT(DISTINCT a.member_id)::BIGINT AS retained,
+       COUNT(DISTINCT a.member_id) / g.cohort_size AS retention_rate
+FROM grid g JOIN cohorts c ON c.cohort_month = g.cohort_month
+LEFT JOIN active a ON a.member_id = c.member_id AND a.month = g.month
+GROUP BY g.cohort_month, g.month_offset, g.cohort_size
+"""
+
+
 # Watch-time buckets: [0,60), [60,600), [600,1800), [1800,3600), [3600,7200), [7200,86400].
 WATCH_BUCKET_SPLITS = [0.0, 60.0, 600.0, 1800.0, 3600.0, 7200.0, 86400.0]
 

@@ -18,6 +18,7 @@ from ..functions.time import utc_ts
 from ..operators.dedup import current_ratings, valid_plays
 from ..operators.topk import top_k_per_group
 from ..sources.tables import read_table
+from .activity import VALID_PLAYS_SQL
 
 # Prior weight (in ratings) of the damped mean.
 DAMPING_RATINGS = 10
@@ -106,6 +107,21 @@ def popular_movies_per_genre(spark: SparkSession, data_dir: str, top: int = 10,
     return ranked.select("genre", "rank", "movie_id", "title", "n_members")
 
 
+POPULAR_MOVIES_PER_GENRE_SQL = f"""
+WITH {VALID_PLAYS_SQL}, {GENRES_SQL}, viewers AS (
+  SELECT movie_id, COUNT(DISTINCT member_id) AS n_members FROM valid
+  WHERE member_id IS NOT NULL AND started_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+    AND started_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  GROUP BY movie_id
+), ranked AS (
+  SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY n_members DESC, movie_id) AS rank,
+         movie_id, title, n_members
+  FROM viewers JOIN genres USING (movie_id) JOIN movies USING (movie_id)
+)
+SELECT genre, rank::INT AS rank, movie_id, title, n_members FROM ranked WHERE rank <= 10
+"""
+
+
 def _pair_is_test(member: str = "member_id", movie: str = "movie_id"):
     return ((F.col(member) + F.col(movie)) % 5) == 0
 

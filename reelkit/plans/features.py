@@ -70,7 +70,9 @@ def member_feature_table(spark: SparkSession, data_dir: str,
 MEMBER_FEATURE_TABLE_SQL = """
 WITH first_copy AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY received_at) AS rn FROM plays)
+    SELECT *, row_number() OVER (
+      PARTITION BY play_id ORDER BY received_at, started_at NULLS FIRST, watch_seconds NULLS FIRST,
+        member_id NULLS FIRST, movie_id NULLS FIRST, device NULLS FIRST) AS rn FROM plays)
   WHERE rn = 1
 ), valid AS (
   SELECT * FROM first_copy

@@ -239,12 +239,35 @@ MEMBERS_CURRENT_SCHEMA = ("member_id BIGINT, signup_at TIMESTAMP, gender STRING,
 
 def latest_member_changes(updates: DataFrame) -> DataFrame:
     """The deciding change per member: latest changed_at, then delete, then the
-    greatest (plan, city) with nulls lowest."""
-    ops = updates.withColumn("op", trim_lower("op")).where(F.col("op").isin("upsert", "delete"))
+    greatest (plan, city) with nulls lowest.  Changes without a member id are
+    ignored: they name no member."""
+    ops = (updates.withColumn("op", trim_lower("op"))
+           .where(F.col("op").isin("upsert", "delete") & F.col("member_id").isNotNull()))
     ops = ops.withColumn("is_delete", (F.col("op") == "delete").cast("int"))
     return first_by(ops, ["member_id"], ["changed_at", "is_delete", "plan", "city"], latest=True)
 
 
+APPLY_MEMBER_UPDATES_SQL = """
+WITH u AS (
+  SELECT member_id, lower(trim(op)) AS op, changed_at, plan, city FROM member_updates
+  WHERE lower(trim(op)) IN ('upsert', 'delete') AND member_id IS NOT NULL
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY member_id
+      ORDER BY changed_at DESC NULLS LAST, (op = 'delete') DESC, plan DESC NULLS LAST,
+               city DESC NULLS LAST) AS rn
+    FROM u) WHERE rn = 1
+)
+SELECT COALESCE(m.member_id, l.member_id) AS member_id, m.signup_at, m.gender, m.birth_year,
+       CASE WHEN l.member_id IS NULL THEN m.city ELSE l.city END AS city, m.occupation,
+       CASE WHEN l.member_id IS NULL THEN m.plan ELSE l.plan END AS plan,
+       l.changed_at AS updated_at
+FROM members m FULL JOIN latest l ON m.member_id = l.member_id
+WHERE l.member_id IS NULL OR l.op = 'upsert'
+"""
+
+
 def apply_member_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member profiles after the change feed: upserts applied, deletes removed."""
     members = read_table(spark, data_dir, "members")

@@ -65,6 +65,27 @@ def top_values_categorical(spark: SparkSession, data_dir: str, top: int = 20) ->
                          (F.col("n") / F.col("rows")).alias("share"))
 
 
+TOP_VALUES_CATEGORICAL_SQL = """
+WITH v AS (
+  SELECT 'members.' || c AS column_name, value FROM members
+    UNPIVOT INCLUDE NULLS (value FOR c IN (gender, city, plan))
+  UNION ALL SELECT 'plays.device', device FROM plays
+  UNION ALL SELECT 'impressions.' || c, value FROM impressions
+    UNPIVOT INCLUDE NULLS (value FOR c IN (slot, device))
+  UNION ALL SELECT 'payments.' || c, value FROM payments
+    UNPIVOT INCLUDE NULLS (value FOR c IN (currency, status))
+  UNION ALL SELECT 'member_updates.op', op FROM member_updates
+), counts AS (
+  SELECT column_name, value, COUNT(*) AS n FROM v GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS LAST) AS rank,
+         SUM(n) OVER (PARTITION BY column_name) AS n_rows
+  FROM counts
+)
+SELECT column_name, rank::INT AS rank, value, n, n / n_rows AS share FROM ranked WHERE rank <= 20
+"""
+
+
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, nulls, distinct values, moments, extremes and exact median per column."""
     parts = []

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import TRAIN_TEST_BOUNDARY, utc_ts
-from ..operators.dedup import current_ratings, distinct_plays
+from ..operators.dedup import PLAY_TIE_ORDER, current_ratings, distinct_plays
 from ..operators.recommend import check_int_ids, recommend_unseen
 from ..session import work_dir
 from ..sources.sinks import write_table
@@ -122,9 +122,8 @@ def implicit_als_from_plays(spark: SparkSession, data_dir: str, k: int = 10, ran
     Feedback strength is ln(1 + plays of the title by the member) over plays
     before the train/test boundary.
     """
-    plays = distinct_plays(read_table(spark, data_dir, "plays").where(
-        F.col("member_id").isNotNull() & (F.col("started_at") < utc_ts(TRAIN_TEST_BOUNDARY))),
-        ["member_id", "movie_id"])
+    plays = distinct_plays(read_table(spark, data_dir, "plays"), PLAY_TIE_ORDER).where(
+        F.col("member_id").isNotNull() & (F.col("started_at") < utc_ts(TRAIN_TEST_BOUNDARY)))
     counts = (plays.groupBy("member_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("rating", F.log1p(F.col("n").cast("double"))).cache())
     check_int_ids(counts, "member_id", "movie_id")

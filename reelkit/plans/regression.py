@@ -19,7 +19,7 @@ from ..operators import linear
 from ..operators.member_features import (member_activity_spend, rating_activity,
                                          with_aggregates)
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import materialize, write_table
 from ..sources.tables import read_table
 
 # Held-out rows: members whose id is divisible by five.
@@ -38,12 +38,15 @@ def member_spend_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_regression_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit spend ~ a + b * n_plays on training members; held-out RMSE per plan.
 
-    Training members have ``member_id % 5 <> 0``.  The fitted pipeline is
+    Training members have ``member_id % 5 <> 0``.  The member table (one
+    pass over plays and payments) is written once; the fit and the scoring of
+    held-out members both read the written copy.  The fitted pipeline is
     saved next to the job's other outputs and applied to held-out members;
     the error report is one grouped aggregation.
     """
-    table = member_spend_table(spark, data_dir).withColumn(
-        "is_test", (F.col("member_id") % FOLDS) == HOLDOUT_FOLD)
+    table = materialize(member_spend_table(spark, data_dir).withColumn(
+        "is_test", (F.col("member_id") % FOLDS) == HOLDOUT_FOLD),
+        work_dir(spark, data_dir, "tables", "member_spend"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["n_plays"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="spend", solver="normal",

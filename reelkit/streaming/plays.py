@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clean import trim_lower
+from ..operators.dedup import PLAY_TIE_ORDER
 from ..session import work_dir
 from ..sources.tables import stream_table
 from .sinks import STATE_LAYOUT, StreamJob, append_handler, run_stream, versioned_handler
@@ -37,14 +38,16 @@ def _run_append(spark: SparkSession, data_dir: str, name: str, schema,
                 transform) -> DataFrame:
     root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, name)
     handle, read = append_handler(spark, root, schema, transform)
-    return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY)
+    return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY,
+                      tie_order=PLAY_TIE_ORDER)
 
 
 def _run_versioned(spark: SparkSession, data_dir: str, name: str, schema: str, merge
                    ) -> DataFrame:
     root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, name)
     handle, read = versioned_handler(spark, root, schema, merge)
-    return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY)
+    return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY,
+                      tie_order=PLAY_TIE_ORDER)
 
 
 def _exact_lateness_seconds() -> F.Column:
@@ -118,7 +121,8 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
         late_handle(plays, batch_id)
         count_handle(plays, batch_id)
 
-    table = run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY)
+    table = run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY,
+                       tie_order=PLAY_TIE_ORDER)
     return table.select("movie_id", "window_start", "n_plays",
                         F.size("members").cast("bigint").alias("n_members"), "watch_seconds")
 

@@ -26,7 +26,7 @@ from .state import first_arrival_batches
 # Folder segment naming the layout of checkpoints and state tables; a change
 # of a job's state layout bumps it, so old checkpoints are never resumed by
 # a job that cannot read them.
-STATE_LAYOUT = "layout2"
+STATE_LAYOUT = "layout3"
 
 
 @dataclass
@@ -95,7 +95,7 @@ def versioned_handler(spark: SparkSession, root: str, schema: str,
 
 
 def run_stream(job: StreamJob, first_arrival: tuple[str, str] | None = None,
-               available_now: bool = True) -> DataFrame:
+               available_now: bool = True, tie_order: tuple[str, ...] = ()) -> DataFrame:
     """Run a stream over all available input, resuming from its checkpoint, and
     return the sink's current content.
 
@@ -104,7 +104,8 @@ def run_stream(job: StreamJob, first_arrival: tuple[str, str] | None = None,
     """
     handle = job.handle
     if first_arrival:
-        handle = first_arrival_batches(job.root, first_arrival[0], first_arrival[1], handle)
+        handle = first_arrival_batches(job.root, first_arrival[0], first_arrival[1], handle,
+                                       tie_order=tie_order)
     writer = (job.stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{job.root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer

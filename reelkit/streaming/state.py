@@ -42,14 +42,19 @@ def _emitted_schema(schema: StructType, key: str, arrival: str) -> StructType:
 
 def first_arrival_batches(root: str, key: str, arrival: str,
                           handle: Callable[[DataFrame, int], None],
-                          horizon_seconds: int = REDELIVERY_HORIZON_SECONDS
-                          ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that passes each batch's first arrivals to ``handle``."""
+                          horizon_seconds: int = REDELIVERY_HORIZON_SECONDS,
+                          tie_order: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that passes each batch's first arrivals to ``handle``.
+
+    Copies arriving at the same instant are ordered by ``tie_order``, then by
+    the remaining columns.
+    """
     emitted_root = f"{root}/emitted"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        payload = [c for c in batch.columns if c not in (key, arrival)]
+        rest = [c for c in batch.columns if c not in (key, arrival)]
+        payload = [c for c in tie_order if c in rest] + [c for c in rest if c not in tie_order]
         firsts = first_by(batch, [key], [arrival], payload).persist()
         first_micros = firsts.agg(F.min(F.unix_micros(arrival))).first()[0]
         if first_micros is None:

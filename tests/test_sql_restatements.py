@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same
-from reelkit.plans import activity, catalog, features, impressions, ingest, regression
+from reelkit.plans import activity, catalog, features, impressions, ingest, profiling, regression
 
 CASES = [
     (regression.spend_regression_by_plan, regression.SPEND_REGRESSION_BY_PLAN_SQL),
@@ -19,9 +19,31 @@ CASES = [
     (features.impute_birth_year, features.IMPUTE_BIRTH_YEAR_SQL),
     (impressions.index_categories, impressions.INDEX_CATEGORIES_SQL),
     (ingest.merge_ratings_current, ingest.MERGE_RATINGS_CURRENT_SQL),
+    (activity.daily_active_members, activity.DAILY_ACTIVE_MEMBERS_SQL),
+    (activity.retention_cohorts, activity.RETENTION_COHORTS_SQL),
+    (catalog.popular_movies_per_genre, catalog.POPULAR_MOVIES_PER_GENRE_SQL),
+    (profiling.top_values_categorical, profiling.TOP_VALUES_CATEGORICAL_SQL),
+    (ingest.apply_member_updates, ingest.APPLY_MEMBER_UPDATES_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    import duckdb
+    from reelkit.sources.tables import RAW_TABLES
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_tables(spark, odd_dir, duck_odd, job, sql):
+    assert_same(job(spark, odd_dir), duck_odd, sql)
