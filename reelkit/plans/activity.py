@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..functions.time import (ACTIVITY_END, ACTIVITY_START, date_lit, utc_date, utc_month,
                               utc_ts)
-from ..operators.dedup import valid_plays
+from ..operators.dedup import distinct_plays, valid_plays
 from ..operators.sessions import sessionize
 from ..sources.tables import read_table
 
@@ -261,7 +261,7 @@ def approx_top_played_movies(spark: SparkSession, data_dir: str, top: int = 20,
     summaries are added per title, so the total error stays within
     N/(counters+1) and memory per task within ``counters`` entries.
     """
-    plays = read_table(spark, data_dir, "plays").select("play_id", "movie_id").distinct()
+    plays = distinct_plays(read_table(spark, data_dir, "plays"), ["movie_id"]).select("movie_id")
     summaries = plays.mapInPandas(_misra_gries(counters), "movie_id bigint, n bigint")
     merged = summaries.groupBy("movie_id").agg(F.sum("n").alias("est_plays"))
     leaders = merged.orderBy(F.desc("est_plays"), F.asc("movie_id")).limit(top)

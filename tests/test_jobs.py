@@ -320,3 +320,17 @@ def test_implicit_recommendations_beat_half_of_popularity(spark, sf_dir):
     pop_hits = np.mean([bool(set([t for t in popular if t not in seen.get(m, set())][:10]) & s)
                         for m, s in new.items()])
     assert model_hits >= 0.5 * pop_hits
+
+
+def test_top_played_titles_within_bounds_on_odd_tables(spark, odd_dir):
+    p = pd.read_parquet(os.path.join(odd_dir, "plays.parquet"))
+    plays = p.sort_values(["play_id", "received_at"]).drop_duplicates("play_id")
+    counts = plays.movie_id.value_counts()
+    n = len(plays)
+    got = activity.approx_top_played_movies(spark, odd_dir).collect()
+    assert [r.rank for r in got] == list(range(1, len(got) + 1))
+    assert len({r.movie_id for r in got}) == len(got) == min(20, len(counts))
+    assert all(abs(r.est_plays - counts[r.movie_id]) <= 0.001 * n for r in got)
+    twentieth = counts.sort_values(ascending=False).iloc[min(20, len(counts)) - 1]
+    must = set(counts[counts > twentieth + 0.002 * n].index)
+    assert must <= {r.movie_id for r in got}
