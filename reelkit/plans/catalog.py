@@ -153,6 +153,25 @@ def movie_mean_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFr
                       F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"))
 
 
+MOVIE_MEAN_BASELINE_EVALUATION_SQL = f"""
+WITH {CURRENT_RATINGS_SQL}, {GENRES_SQL}, split AS (
+  SELECT *, (member_id + movie_id) % 5 = 0 AS is_test FROM current
+), title_mean AS (
+  SELECT movie_id, AVG(rating) AS title_mean FROM split WHERE NOT is_test GROUP BY movie_id
+), pred AS (
+  SELECT s.movie_id, s.rating,
+         COALESCE(t.title_mean, (SELECT AVG(rating) FROM split WHERE NOT is_test)) AS pred
+  FROM split s LEFT JOIN title_mean t USING (movie_id) WHERE s.is_test
+), stats AS (
+  SELECT genre, COUNT(*) AS n, SQRT(AVG(POWER(rating - pred, 2))) AS rmse,
+         AVG(ABS(rating - pred)) AS mae, SUM(POWER(rating - pred, 2)) AS sse,
+         VAR_POP(rating) * COUNT(*) AS sst
+  FROM pred LEFT JOIN genres USING (movie_id) GROUP BY genre
+)
+SELECT genre, n, rmse, mae, CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2 FROM stats
+"""
+
+
 def _ranked_titles(train: DataFrame) -> DataFrame:
     """Titles by number of training pairs, descending, ties by id: (movie_id, pop_rank)."""
     counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))

@@ -89,12 +89,24 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("amount") <= 0, "amount_not_positive"),
         (~F.col("status").isin("paid", "refunded", "failed") | F.col("status").isNull(),
          "unknown_status"),
-        (~F.col("currency").rlike("^[A-Z]{3}$") | F.col("currency").isNull(), "bad_currency"))
+        (~F.col("currency").rlike(r"^[A-Z]{3}\z") | F.col("currency").isNull(), "bad_currency"))
     clean, quarantine = _split(shaped, reason)
     return _publish(spark, data_dir, "payments_clean", clean, quarantine, "paid_date",
                     PAYMENTS_CLEAN_SCHEMA)
 
 
+INGEST_PAYMENTS_SQL = """
+WITH p AS (
+  SELECT DISTINCT payment_id, member_id, paid_at, amount, upper(trim(currency)) AS currency,
+         lower(trim(status)) AS status, lower(trim(plan)) AS plan
+  FROM payments
+)
+SELECT *, (paid_at AT TIME ZONE 'UTC')::DATE AS paid_date FROM p
+WHERE amount > 0 AND status IN ('paid', 'refunded', 'failed')
+  AND regexp_full_match(currency, '[A-Z]{3}')
+"""
+
+
 IMPRESSIONS_CLEAN_SCHEMA = ("imp_id BIGINT, shown_at TIMESTAMP, member_id BIGINT, ad_id BIGINT, "
                             "slot STRING, device STRING, os STRING, position INT, "
                             "bid_price DOUBLE, clicked INT, shown_date DATE")

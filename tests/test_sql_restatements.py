@@ -24,6 +24,8 @@ CASES = [
     (catalog.popular_movies_per_genre, catalog.POPULAR_MOVIES_PER_GENRE_SQL),
     (profiling.top_values_categorical, profiling.TOP_VALUES_CATEGORICAL_SQL),
     (ingest.apply_member_updates, ingest.APPLY_MEMBER_UPDATES_SQL),
+    (ingest.ingest_payments, ingest.INGEST_PAYMENTS_SQL),
+    (catalog.movie_mean_baseline_evaluation, catalog.MOVIE_MEAN_BASELINE_EVALUATION_SQL),
 ]
 
 
