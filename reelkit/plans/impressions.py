@@ -172,6 +172,45 @@ def slot_baseline_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return test.withColumn("score", F.coalesce("slot_rate", F.lit(overall))), overall
 
 
+SLOT_BASELINE_CLASSIFICATION_METRICS_SQL = """
+WITH imp AS (
+  SELECT DISTINCT imp_id, shown_at, slot, clicked FROM impressions WHERE clicked IS NOT NULL
+), train AS (
+  SELECT * FROM imp WHERE shown_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+), rates AS (
+  SELECT slot, AVG(clicked) AS rate FROM train GROUP BY slot
+), overall AS (
+  SELECT AVG(clicked) AS t FROM train
+), scored AS (
+  SELECT i.clicked = 1 AS positive, COALESCE(r.rate, o.t) AS score, o.t
+  FROM imp i LEFT JOIN rates r USING (slot) CROSS JOIN overall o
+  WHERE i.shown_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+), by_score AS (
+  SELECT score, COUNT(*) FILTER (WHERE positive) AS pos, COUNT(*) FILTER (WHERE NOT positive) AS neg
+  FROM scored GROUP BY score
+), below AS (
+  SELECT *, COALESCE(SUM(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS neg_below
+  FROM by_score
+), auc AS (
+  SELECT (SUM(pos * (neg_below + neg / 2.0)) / (SUM(pos) * SUM(neg)))::DOUBLE AS auc FROM below
+), c AS (
+  SELECT COUNT(*) FILTER (WHERE score > t AND positive) AS tp,
+         COUNT(*) FILTER (WHERE score > t AND NOT positive) AS fp,
+         COUNT(*) FILTER (WHERE NOT score > t AND NOT positive) AS tn,
+         COUNT(*) FILTER (WHERE NOT score > t AND positive) AS fn
+  FROM scored
+), pr AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+  FROM c
+)
+SELECT auc, tp, fp, tn, fn, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM auc, pr
+"""
+
+
 def slot_baseline_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and thresholded metrics of scoring later impressions by slot click rate."""
     scored, t = slot_baseline_scores(spark, data_dir)

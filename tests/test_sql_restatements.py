@@ -26,6 +26,8 @@ CASES = [
     (ingest.apply_member_updates, ingest.APPLY_MEMBER_UPDATES_SQL),
     (ingest.ingest_payments, ingest.INGEST_PAYMENTS_SQL),
     (catalog.movie_mean_baseline_evaluation, catalog.MOVIE_MEAN_BASELINE_EVALUATION_SQL),
+    (impressions.slot_baseline_classification_metrics,
+     impressions.SLOT_BASELINE_CLASSIFICATION_METRICS_SQL),
 ]
 
 
