@@ -7,14 +7,23 @@ rerun on the same input replaces its own previous output and changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
                 fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``, optionally partitioned into sub-folders."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Overwrite ``path`` with ``df``, optionally partitioned into sub-folders.
+
+    A partitioned write first rebalances rows by the partition columns, so
+    each task writes few folders (one file per folder and task instead of
+    one per folder for every task), while adaptive execution splits a
+    folder that is too large over several tasks.
+    """
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in cols])
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
         writer = writer.partitionBy(*cols)
     writer.save(path)
 

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
+from pyspark.sql import functions as F
 
 from reelkit.plans import (activity, baskets, catalog, churn, click_model, impressions, recommend,
                            reviews, segments)
@@ -334,3 +335,18 @@ def test_top_played_titles_within_bounds_on_odd_tables(spark, odd_dir):
     twentieth = counts.sort_values(ascending=False).iloc[min(20, len(counts)) - 1]
     must = set(counts[counts > twentieth + 0.002 * n].index)
     assert must <= {r.movie_id for r in got}
+
+
+def test_play_ingestion_keeps_every_play_once(spark, odd_dir):
+    from reelkit.plans import ingest
+    clean = ingest.ingest_plays(spark, odd_dir)
+    quarantine = spark.read.parquet(work_dir(spark, odd_dir, "tables", "plays_clean_quarantine"))
+    kept = [r.play_id for r in clean.select("play_id").collect()]
+    held = [r.play_id for r in quarantine.select("play_id").collect()]
+    raw = pd.read_parquet(os.path.join(odd_dir, "plays.parquet"))
+    assert len(kept) == len(set(kept)) and len(held) == len(set(held))
+    assert not set(kept) & set(held) and set(kept) | set(held) == set(raw.play_id)
+    dates = clean.select("play_date", F.to_date("started_at").alias("d")).collect()
+    assert all(r.play_date == r.d for r in dates)
+    # Rerunning replaces the output instead of adding to it.
+    assert ingest.ingest_plays(spark, odd_dir).count() == len(kept)
