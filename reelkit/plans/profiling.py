@@ -7,6 +7,7 @@ serves all of them), and only the small per-column results are combined.
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.clean import valid_rating
 from ..operators.member_features import paid_spend, play_activity, with_aggregates
 from ..operators.topk import top_k_per_group
-from ..sources.tables import RAW_TABLES, read_table
+from ..sources.tables import RAW_TABLES, SCHEMAS, read_table
 
 # Categorical columns profiled by top_values_categorical, as delivered.
 CATEGORICAL_COLUMNS = {
@@ -109,6 +110,31 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                       "stddev", "min", "max", "p50")
 
 
+# A text value is blank when it is empty or Unicode white space only.
+BLANK_TEXT = r"(?U)^\s*\z"
+
+
+def _column_kinds(ddl: str) -> list[tuple[str, str]]:
+    """(column, kind) of a fixed schema: kind is 'text', 'list' or 'other'."""
+    fields = re.findall(r"(\w+) (STRING|ARRAY<[^>]*>|STRUCT<[^>]*>|[A-Z]+(?:\(\d+,\d+\))?)", ddl)
+    return [(n, "text" if t == "STRING" else "list" if t.startswith("ARRAY") else "other")
+            for n, t in fields]
+
+
+def _null_rate_sql() -> str:
+    blank = {"text": "regexp_full_match({c}, '\\s*')", "list": "len({c}) = 0", "other": "false"}
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS n_rows, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*) AS null_fraction, "
+        f"COUNT(*) FILTER (WHERE {blank[k].format(c=c)}) AS n_blank FROM {t}"
+        for t in RAW_TABLES for c, k in _column_kinds(SCHEMAS[t])]
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_RATE_REPORT_SQL = _null_rate_sql()
+
+
 def null_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and blanks per column of every raw table (one aggregation per table)."""
     parts = []
@@ -119,7 +145,7 @@ def null_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
             c = F.col(f"`{f.name}`")
             aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__null"))
             if isinstance(f.dataType, T.StringType):
-                blank = F.count(F.when(F.trim(c) == "", 1))
+                blank = F.count(F.when(c.rlike(BLANK_TEXT), 1))
             elif isinstance(f.dataType, T.ArrayType):
                 blank = F.count(F.when(F.size(c) == 0, 1))
             else:

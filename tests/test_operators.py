@@ -192,3 +192,11 @@ def test_incremental_session_merge_equals_one_pass(spark):
     want = sorted((member, *s) for member, starts in by_member.items()
                   for s in _gap_sessions(starts, 30 * m))
     assert got == want
+
+
+def test_blank_text_is_any_unicode_white_space(spark):
+    from reelkit.plans.profiling import BLANK_TEXT
+    values = ["", " ", "\t\n", "　", "  ", " a ", "a", "\n\nb"]
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    got = [r.b for r in df.select(F.col("v").rlike(BLANK_TEXT).alias("b")).collect()]
+    assert got == [v.strip() == "" for v in values]

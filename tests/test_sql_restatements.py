@@ -28,6 +28,7 @@ CASES = [
     (catalog.movie_mean_baseline_evaluation, catalog.MOVIE_MEAN_BASELINE_EVALUATION_SQL),
     (impressions.slot_baseline_classification_metrics,
      impressions.SLOT_BASELINE_CLASSIFICATION_METRICS_SQL),
+    (profiling.null_rate_report, profiling.NULL_RATE_REPORT_SQL),
 ]
 
 
