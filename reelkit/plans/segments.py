@@ -12,7 +12,7 @@ from ..operators.clustering import lloyd_fixed_point
 from ..operators.dedup import valid_plays
 from ..operators.member_features import paid_spend, with_aggregates
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import materialize, write_table
 from ..sources.tables import read_table
 
 
@@ -56,6 +56,17 @@ def member_log_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_FEATURES = ["x_plays", "x_watch", "x_titles", "x_spend"]
 
 
+def written_log_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``member_log_activity`` written once to the dataset's work folder and read back.
+
+    Fits read their input several times (statistics, iterations, scoring);
+    reading the member-sized written table keeps them from re-scanning and
+    re-de-duplicating the play log each time, and survives executor loss.
+    """
+    return materialize(member_log_activity(spark, data_dir),
+                       work_dir(spark, data_dir, "tables", "member_log_activity"))
+
+
 def standardized(df: DataFrame, cols: list[str]) -> DataFrame:
     """Columns standardised by their mean and population deviation (0 when constant)."""
     stats = df.agg(*[F.avg(c).alias(f"{c}_m") for c in cols],
@@ -69,7 +80,7 @@ def standardized(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def member_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 3) -> DataFrame:
     """Five member segments by k-means on standardised log activity and spend."""
-    z = standardized(member_log_activity(spark, data_dir), LOG_FEATURES)
+    z = standardized(written_log_activity(spark, data_dir), LOG_FEATURES)
     data = VectorAssembler(inputCols=LOG_FEATURES, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features",
                    predictionCol="segment").fit(data)
@@ -84,7 +95,7 @@ def pca_member_features(spark: SparkSession, data_dir: str, k: int = 2) -> DataF
     MLlib's PCA builds the 4x4 covariance matrix in one distributed pass;
     each component is signed so that its largest-magnitude loading is positive.
     """
-    z = standardized(member_log_activity(spark, data_dir), LOG_FEATURES)
+    z = standardized(written_log_activity(spark, data_dir), LOG_FEATURES)
     data = VectorAssembler(inputCols=LOG_FEATURES, outputCol="features").transform(z)
     model = PCA(k=k, inputCol="features", outputCol="pc").fit(data)
     pcs = model.pc.toArray()
