@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..operators.metrics import log_loss, roc_auc
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import materialize, write_table
 from ..sources.tables import read_table
 from .impressions import distinct_impressions, is_training_impression, slot_baseline_scores
 
@@ -93,8 +93,16 @@ def with_probability(scored: DataFrame) -> DataFrame:
 
 
 def train_click_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit the click pipeline on impressions before June; returns it and the test rows."""
-    rows = click_examples(spark, data_dir).withColumn("label", F.col("clicked").cast("double"))
+    """Fit the click pipeline on impressions before June; returns it and all labelled rows.
+
+    The labelled examples are written once and read back: the feature
+    preparation fits, the regression, scoring and counting all read them,
+    and the written copy spares each of those passes the impression
+    de-duplication and the member join.
+    """
+    rows = materialize(
+        click_examples(spark, data_dir).withColumn("label", F.col("clicked").cast("double")),
+        work_dir(spark, data_dir, "tables", "click_examples"))
     train = rows.where(is_training_impression())
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001,
                             elasticNetParam=0.0, maxIter=200)
