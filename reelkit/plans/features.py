@@ -15,6 +15,8 @@ from ..functions.time import MICROS_PER_DAY, TRAIN_TEST_BOUNDARY, utc_ts
 from ..operators.dedup import current_ratings, valid_plays
 from ..operators.member_features import member_activity_spend
 from ..sources.tables import read_table
+from .activity import VALID_PLAYS_SQL
+from .catalog import GENRES_SQL
 
 FOLDS = 5
 
@@ -127,6 +129,23 @@ def member_genre_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
                                      .alias(genre_column_name(g)) for g in names])
 
 
+def _genre_sum_sql(genre: str) -> str:
+    return (f"COALESCE(SUM(watch_seconds) FILTER (WHERE genre = '{genre}'), 0)::BIGINT "
+            f"AS {genre_column_name(genre)}")
+
+
+MEMBER_GENRE_PIVOT_SQL = f"""
+WITH {VALID_PLAYS_SQL}, {GENRES_SQL}, p AS (
+  SELECT member_id, movie_id, watch_seconds FROM valid WHERE member_id IS NOT NULL
+), g AS (
+  SELECT member_id, genre, watch_seconds FROM p JOIN genres USING (movie_id)
+)
+SELECT m.member_id, {", ".join(_genre_sum_sql(x.lower()) for x in CATALOG_GENRES)}
+FROM (SELECT DISTINCT member_id FROM p) m LEFT JOIN g USING (member_id)
+GROUP BY m.member_id
+"""
+
+
 def member_holdout_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable fold (member_id % 5) and split for every member seen anywhere."""
     ids = None

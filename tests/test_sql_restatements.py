@@ -29,6 +29,7 @@ CASES = [
     (impressions.slot_baseline_classification_metrics,
      impressions.SLOT_BASELINE_CLASSIFICATION_METRICS_SQL),
     (profiling.null_rate_report, profiling.NULL_RATE_REPORT_SQL),
+    (features.member_genre_pivot, features.MEMBER_GENRE_PIVOT_SQL),
 ]
 
 
