@@ -110,6 +110,14 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                       "stddev", "min", "max", "p50")
 
 
+PROFILE_NUMERIC_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS n_rows, "
+    f"COUNT(*) - COUNT({c}) AS n_null, COUNT(DISTINCT {c}) AS n_distinct, "
+    f"AVG({c}::DOUBLE) AS mean, STDDEV_SAMP({c}::DOUBLE) AS stddev, MIN({c})::DOUBLE AS min, "
+    f"MAX({c})::DOUBLE AS max, QUANTILE_CONT({c}::DOUBLE, 0.5) AS p50 FROM {t}"
+    for t, cols in NUMERIC_COLUMNS.items() for c in cols)
+
+
 # A text value is blank when it is empty or Unicode white space only.
 BLANK_TEXT = r"(?U)^\s*\z"
 

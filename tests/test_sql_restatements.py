@@ -30,6 +30,7 @@ CASES = [
      impressions.SLOT_BASELINE_CLASSIFICATION_METRICS_SQL),
     (profiling.null_rate_report, profiling.NULL_RATE_REPORT_SQL),
     (features.member_genre_pivot, features.MEMBER_GENRE_PIVOT_SQL),
+    (profiling.profile_numeric_columns, profiling.PROFILE_NUMERIC_COLUMNS_SQL),
 ]
 
 
