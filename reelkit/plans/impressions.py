@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..functions.time import TRAIN_TEST_BOUNDARY, utc_ts
 from ..operators.metrics import confusion, precision_recall_f1, roc_auc
+from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_table
 
 INDEXED_FEATURES = ["slot", "device", "os"]
@@ -108,7 +109,8 @@ def feature_drift_psi(spark: SparkSession, data_dir: str,
                       current: tuple[str, str] = ("2026-06-01", "2026-07-01")) -> DataFrame:
     """Population stability index of bid_price, slot and device, January vs June.
 
-    bid_price is binned at the reference period's exact deciles; categorical
+    bid_price is binned at the reference period's exact deciles (found without
+    holding all reference prices in one buffer); categorical
     features get one bin per value seen in either period.  One scan tags each
     impression with its period and every feature with its bin, and a single
     aggregation counts both periods side by side.
@@ -119,8 +121,9 @@ def feature_drift_psi(spark: SparkSession, data_dir: str,
               .when((ts >= utc_ts(current[0])) & (ts < utc_ts(current[1])), "cur"))
     tagged = imp.withColumn("period", period).where(F.col("period").isNotNull())
     reference, current = "ref", "cur"
-    cuts = (tagged.where(F.col("period") == reference)
-            .agg(F.percentile("bid_price", PSI_DECILES)).first()[0]) or []
+    deciles = exact_quantiles(tagged.where(F.col("period") == reference), "bid_price",
+                              PSI_DECILES)[None]
+    cuts = [] if None in deciles else deciles
     bin_expr = sum((F.when(F.col("bid_price") > F.lit(q), 1).otherwise(0) for q in cuts),
                    F.lit(0))
     long = tagged.select("period", F.explode(F.array(

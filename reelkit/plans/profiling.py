@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.clean import valid_rating
+from ..operators.quantiles import exact_quantiles
 from ..operators.member_features import paid_spend, play_activity, with_aggregates
 from ..operators.topk import top_k_per_group
 from ..sources.tables import RAW_TABLES, SCHEMAS, read_table
@@ -89,7 +90,7 @@ SELECT column_name, rank::INT AS rank, value, n, n / n_rows AS share FROM ranked
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, nulls, distinct values, moments, extremes and exact median per column."""
-    parts = []
+    parts, melted_parts = [], []
     for table, cols in NUMERIC_COLUMNS.items():
         df = read_table(spark, data_dir, table).select(*cols)
         melted = _melt(df, cols, "DOUBLE")
@@ -101,13 +102,21 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             F.stddev_samp("value").alias("stddev"),
             F.min("value").alias("min"),
             F.max("value").alias("max"),
-            F.percentile("value", 0.5).alias("p50"),
         ).withColumn("table_name", F.lit(table)))
+        melted_parts.append(melted.select(F.concat(F.lit(f"{table}."), "column_name").alias("key"),
+                                          "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    values = melted_parts[0]
+    for p in melted_parts[1:]:
+        values = values.unionByName(p)
+    medians = exact_quantiles(values, "value", [0.5], by="key")
+    pairs = [x for k, (m,) in medians.items() for x in (F.lit(k), F.lit(float(m)))]
+    p50 = (F.element_at(F.create_map(*pairs), F.concat_ws(".", "table_name", "column_name"))
+           if pairs else F.lit(None)).cast("double")
     return out.select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "mean",
-                      "stddev", "min", "max", "p50")
+                      "stddev", "min", "max", p50.alias("p50"))
 
 
 PROFILE_NUMERIC_COLUMNS_SQL = "\nUNION ALL\n".join(

@@ -350,3 +350,28 @@ def test_play_ingestion_keeps_every_play_once(spark, odd_dir):
     assert all(r.play_date == r.d for r in dates)
     # Rerunning replaces the output instead of adding to it.
     assert ingest.ingest_plays(spark, odd_dir).count() == len(kept)
+
+
+def test_feature_drift_psi_matches_brute_force(spark, sf_dir):
+    imp = pd.read_parquet(os.path.join(sf_dir, "impressions.parquet")).drop_duplicates("imp_id")
+    ts = imp.shown_at
+    ref = imp[(ts >= pd.Timestamp("2026-01-01", tz="UTC")) & (ts < pd.Timestamp("2026-02-01", tz="UTC"))]
+    cur = imp[(ts >= pd.Timestamp("2026-06-01", tz="UTC")) & (ts < pd.Timestamp("2026-07-01", tz="UTC"))]
+    cuts = np.quantile(ref.bid_price.dropna(), [i / 10 for i in range(1, 10)])
+
+    def bins(frame, feature):
+        if feature == "bid_price":
+            return frame.bid_price.map(lambda v: str(int((v > cuts).sum())) if v == v else "0")
+        return frame[feature].map(lambda v: v.strip().lower() if isinstance(v, str) else None)
+
+    want = {}
+    for feature in ("bid_price", "slot", "device"):
+        r = bins(ref, feature).fillna("<null>").value_counts(normalize=True)
+        c = bins(cur, feature).fillna("<null>").value_counts(normalize=True)
+        keys = set(r.index) | set(c.index)
+        rv = np.array([max(r.get(k, 0.0), 0.0001) for k in keys])
+        cv = np.array([max(c.get(k, 0.0), 0.0001) for k in keys])
+        want[feature] = float(((cv - rv) * np.log(cv / rv)).sum())
+    got = {r.feature: r.psi for r in impressions.feature_drift_psi(spark, sf_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want), (got, want)

@@ -200,3 +200,20 @@ def test_blank_text_is_any_unicode_white_space(spark):
     df = spark.createDataFrame([(v,) for v in values], "v STRING")
     got = [r.b for r in df.select(F.col("v").rlike(BLANK_TEXT).alias("b")).collect()]
     assert got == [v.strip() == "" for v in values]
+
+
+def test_exact_quantiles_match_numpy_interpolation(spark):
+    from reelkit.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(4)
+    rows = [("a", float(x)) for x in rng.normal(size=3000)]
+    rows += [("b", 7.0)] * 500 + [("b", 1.0), ("b", None)]   # a hot repeated value and a null
+    rows += [("c", 2.5), ("d", None)]                         # one value; no values at all
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    probs = [0.1, 0.5, 0.9, 0.0, 1.0]
+    got = exact_quantiles(df, "v", probs, by="g", accuracy=200)
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert np.allclose(got[g], np.quantile(vals, probs)), g
+    assert "d" not in got
+    whole = exact_quantiles(df, "v", [0.5])
+    assert np.isclose(whole[None][0], np.median([v for _, v in rows if v is not None]))
