@@ -174,6 +174,16 @@ def balance(docs: DataFrame, words: str, source: str, key: str, weights: Sequenc
                     F.coalesce(F.col(turn), F.floor(r + chance).cast("int")).alias("copies")))
 
 
+def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, cap: int = 2) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source and others), each as often as the mix takes it."""
+    words, = unused(docs, "words")
+    counted = docs.withColumn(words, F.regexp_count("text", F.lit(WORD)))
+    mixed = balance(counted, words, "source", "doc_id", weights, share, cap)
+    again, = unused(mixed, "again")
+    return (mixed.withColumn(again, F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(*[col(c) for c in docs.columns]))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighing 3, 1, 2 in turn, takes from each document."""
     docs = read_corpus(spark, data_dir, "documents").select(

@@ -92,6 +92,14 @@ def shard_documents(docs: DataFrame, shards: int, size: str, group: str, key: st
             .select(*[col(c) for c in docs.columns], "shard", "slot"))
 
 
+def shard_texts(docs: DataFrame, shards: int) -> DataFrame:
+    """Shard ``docs`` (doc_id, text and others) by the bytes of their texts, plus one for a separator."""
+    size, text_hash = unused(docs, "size", "text_hash")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = docs.withColumns({size: F.octet_length(text) + 1, text_hash: F.xxhash64(text)})
+    return shard_documents(sized, shards, size, text_hash, "doc_id").drop(size, text_hash)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 16 shards of nearly equal bytes, equal texts together."""
     text = F.coalesce(F.col("text"), F.lit(""))
