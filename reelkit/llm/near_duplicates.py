@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.common import col, read_corpus, stored
@@ -171,12 +171,59 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets have at least the required similarity."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("units").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("units").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
+def with_hubs(members: DataFrame) -> DataFrame:
+    """Each text beside the ``hub`` of each of its buckets: (id, hub), without repeats.
+
+    ``members`` has key and id.  The hub of a bucket is the text that shares most buckets with
+    others, the likely origin of a group of copies.  Buckets of one text are left out.
+    """
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = stored(members.join(sizes, "key"), "crowded")
+    shared = crowded.groupBy("id").agg(F.sum("size").alias("shared"))
+    ranked = crowded.join(shared, "id")
+    hubs = ranked.groupBy("key").agg(F.min(F.struct(-F.col("shared"), "id"))["id"].alias("hub"))
+    return stored(ranked.join(hubs, "key").where("id <> hub").select("id", "hub").distinct(), "hubs")
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similarity of each (id, hub), and the elements that only one of them has."""
+    both = (pairs.join(sets.select(F.col("doc_id").alias("hub"), F.col("units").alias("theirs")), "hub")
+            .join(sets.select(F.col("doc_id").alias("id"), F.col("units").alias("own")), "id"))
+    common = F.size("own") - F.size("added")
+    return (both.withColumn("added", F.array_except("own", "theirs"))
+            .withColumn("dropped", F.array_except("theirs", "own"))
+            .select("id", "hub", "added", "dropped", common.alias("common"),
+                    (common / (F.size("theirs") + F.size("added"))).alias("similarity")))
+
+
+def finer_buckets(tested: DataFrame, roots: DataFrame) -> DataFrame:
+    """New buckets (key, id) that hold every similar pair across classes among the texts of a hub.
+
+    Let x be less similar to the hub than required, and y any other of its texts.  If x and y share no
+    element that the hub lacks, and none of the hub's that both lack, y is no more similar to x
+    than the hub is.  So only texts that agree in such an element can be linked.  An element that
+    both lack matters only if y is smaller than the hub and x is nearly within it.
+    """
+    placed = stored(tested.select("id", "hub").join(
+        roots.withColumnRenamed("root", "own_root"), "id").join(
+        roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root")), "hub"), "placed")
+    several = placed.groupBy("hub").agg(
+        F.count("*").alias("n"), F.max((F.col("own_root") != F.col("hub_root")).cast("int")).alias("apart")
+        ).where("n > 1 AND apart = 1").select("hub")
+    at_hub = tested.join(placed.join(several, "hub", "left_semi"), ["hub", "id"])
+    small = F.size("added") < F.size("dropped")
+    within = F.col("common") >= SIMILARITY * (F.col("common") + F.size("added"))
+    none = F.array().cast("array<bigint>")
+    marks = F.concat(
+        F.transform("added", lambda e: F.struct(F.xxhash64("hub", e).alias("key"), F.lit(True).alias("all"))),
+        F.transform(F.when(small | within & (F.col("own_root") != F.col("hub_root")), F.col("dropped"))
+                    .otherwise(none), lambda e: F.struct(F.xxhash64("hub", e, F.lit("dropped")).alias("key"),
+                                                         small.alias("all"))))
+    buckets = stored(at_hub.select("id", "own_root", F.explode(marks).alias("mark"))
+                     .select("id", "own_root", "mark.*"), "finer")
+    apart = buckets.groupBy("key").agg(F.min("own_root").alias("a"), F.max("own_root").alias("b"),
+                                       F.max("all").alias("all")).where("a <> b AND all").select("key")
+    return buckets.join(apart, "key").select("key", "id").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -186,47 +233,34 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts linked by a similarity of 0.8 or more, directly or through others.  A row without
     words is a class of its own, null texts too.  Repeated rows get equal results.
 
-    In a bucket of texts that agree in a band, all are first compared with the one that shares
-    most buckets, the likely origin of the others.  Later rounds compare with
-    more texts, but only across classes that are still apart, until no pair is left.  So groups
-    of thousands of copies cost one comparison each, and no pair is skipped.
+    Every text is compared with one hub in each bucket, not with every other text.  Texts that a
+    hub does not link are dealt out again by the elements in which they differ from it, until
+    a round links no more classes.  So a group of thousands of copies costs about one comparison
+    for each.
     """
     signed_docs = stored(sign(docs), "signatures")
     texts = stored(signed_docs.groupBy("text_hash", "weight").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
-    members = texts.select("id", "weight", F.explode("bands").alias("key"))
-    crowded = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(crowded, "key"), "members")
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("shared"), "id"))
-    shared = members.groupBy("id").agg(F.sum("size").alias("shared"))
-    members = stored(members.join(shared, "id").withColumn("rank", rank)
-                     .select("key", "id", "weight", "size", "rank"), "ranked")
-    sets = stored(shingle_sets(docs.join(shared.select(F.col("id").alias("doc_id")), "doc_id",
-                                         "left_semi").dropDuplicates(["doc_id"])), "sets")
-    roots = members.select("id", F.col("id").alias("root")).distinct()
+    pairs = with_hubs(texts.select("id", F.explode("bands").alias("key")))
+    ids = pairs.select("id").union(pairs.select("hub")).distinct().withColumnRenamed("id", "doc_id")
+    # The ids grow with the corpus, so they are not broadcast at any size.
+    sets = stored(shingle_sets(docs.join(ids.hint("merge"), "doc_id", "left_semi")
+                               .dropDuplicates(["doc_id"])), "sets")
+    roots = ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
     links = None
-    first, after = 1, 2
     while True:
-        placed = members.join(roots, "id")
-        # Only buckets that hold several classes, and more texts than were compared so far.
-        apart = placed.where(F.col("size") >= first).groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        placed = stored(placed.join(apart.select("key"), "key", "left_semi"), "apart")
-        if placed.isEmpty():
+        tested = stored(compared(pairs, sets), "compared")
+        found = tested.where(F.col("similarity") >= SIMILARITY).select(
+            F.col("id").alias("a"), F.col("hub").alias("b"))
+        if found.isEmpty():
             break
-        leaders = placed.where(F.col("rank").between(first, after - 1)).select(
-            "key", F.col("id").alias("b"), F.col("weight").alias("other"), F.col("rank").alias("place"),
-            F.col("root").alias("other_root"))
-        pairs = (placed.join(leaders, "key").where(
-            "rank > place AND root <> other_root "
-            f"AND least(weight, other) >= {SIMILARITY} * greatest(weight, other)")
-            .select(F.col("id").alias("a"), "b").distinct())
-        found = similar_pairs(pairs, sets)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        grouped = components(links)
-        roots = members.select("id").distinct().join(grouped, "id", "left").select(
-            "id", F.coalesce("root", "id").alias("root"))
-        first, after = after, after * 8
+        links = found if links is None else links.unionByName(found)
+        roots = stored(ids.select(F.col("doc_id").alias("id")).join(components(links), "id", "left")
+                       .select("id", F.coalesce("root", "id").alias("root")), "roots")
+        again = with_hubs(finer_buckets(tested, roots))
+        pairs = (again.join(roots, "id").join(
+            roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root")), "hub")
+            .where("root <> hub_root").select("id", "hub"))
     text_ids = texts.select("text_hash", "weight", F.col("id").alias("text_id")).join(
         roots.withColumnRenamed("id", "text_id"), "text_id", "left")
     classes = signed_docs.select("doc_id", "text_hash", "weight").distinct().join(
