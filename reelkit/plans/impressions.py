@@ -137,8 +137,8 @@ def feature_drift_psi(spark: SparkSession, data_dir: str,
     by_feature = Window.partitionBy("feature")
     frac = counts.select(
         "feature",
-        (F.col("n_ref") / F.sum("n_ref").over(by_feature)).alias("r"),
-        (F.col("n_cur") / F.sum("n_cur").over(by_feature)).alias("c"))
+        F.coalesce(F.try_divide("n_ref", F.sum("n_ref").over(by_feature)), F.lit(0.0)).alias("r"),
+        F.coalesce(F.try_divide("n_cur", F.sum("n_cur").over(by_feature)), F.lit(0.0)).alias("c"))
     r, c = _floored("r"), _floored("c")
     return frac.groupBy("feature").agg(F.sum((c - r) * F.log(c / r)).alias("psi"))
 

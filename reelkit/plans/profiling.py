@@ -178,7 +178,7 @@ def null_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "n_rows", "n_null",
-                      (F.col("n_null") / F.col("n_rows")).alias("null_fraction"),
+                      F.try_divide("n_null", "n_rows").alias("null_fraction"),
                       F.col("n_blank").cast("bigint"))
 
 
@@ -200,7 +200,10 @@ def correlation_member_features(spark: SparkSession, data_dir: str) -> DataFrame
     for a, b in combinations(names, 2):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs.append(F.count(F.when(both, 1)).alias(f"{a}__{b}__n"))
-        aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"{a}__{b}__c"))
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        # Null, not an error, where a feature is constant.
+        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+                    .alias(f"{a}__{b}__c"))
     wide = table.agg(*aggs)
     pairs = ", ".join(f"'{a}', '{b}', `{a}__{b}__n`, `{a}__{b}__c`"
                       for a, b in combinations(names, 2))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -78,5 +79,6 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     The same job over the same input always writes to the same place, so a
     rerun overwrites its own previous output instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "reelkit", tag, *parts])

@@ -28,6 +28,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
     writer.save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_written(spark: SparkSession, path: str, schema: str | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`write_table`."""

@@ -49,12 +49,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a file stream with its fixed schema.
 
-    The dataset folder is watched for files named like the table
-    (``<name>.parquet``, or ``<name>-<anything>.parquet`` for later
-    deliveries); new files are picked up by the next micro-batch.
+    The stream watches the table ``<name>.parquet`` and later deliveries
+    ``<name>-<anything>.parquet``, each a file or a folder of part files; new
+    files are picked up by the next micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")

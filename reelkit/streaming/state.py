@@ -2,13 +2,9 @@
 
 Per micro-batch: the earliest copy of each key within the batch is chosen
 with a grouped minimum, then keys already emitted by earlier batches are
-removed with an anti-join against the emitted rows of the re-delivery
-horizon (a day of arrivals; copies of a play arrive within hours).  The keys
-and arrival times emitted by batch N are written to their own folder,
-partitioned by arrival date, so the look-back reads only the folders of the
-horizon, and a batch replayed after a failure rewrites exactly the same
-folder.  The batch's first arrivals come from the cached batch and the
-look-back files, both unchanged by a replay, so the handler sees the same
+removed with an anti-join against all keys emitted so far, however long ago.
+The keys emitted by batch N are written to their own folder, so a batch
+replayed after a failure rewrites exactly the same folder and sees the same
 rows again.
 
 Copies can land in the same micro-batch, which is why Spark's built-in
@@ -21,28 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ..functions.time import MICROS_PER_DAY, utc_date
 from ..operators.dedup import first_by
-
-REDELIVERY_HORIZON_SECONDS = 24 * 3600
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _emitted_schema(schema: StructType, key: str, arrival: str) -> StructType:
-    return StructType([schema[key], schema[arrival], StructField("batch", LongType()),
-                       StructField("arrival_date", DateType())])
-
+from ..sources.sinks import path_exists
 
 def first_arrival_batches(root: str, key: str, arrival: str,
                           handle: Callable[[DataFrame, int], None],
-                          horizon_seconds: int = REDELIVERY_HORIZON_SECONDS,
                           tie_order: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that passes each batch's first arrivals to ``handle``.
 
@@ -56,29 +37,15 @@ def first_arrival_batches(root: str, key: str, arrival: str,
         rest = [c for c in batch.columns if c not in (key, arrival)]
         payload = [c for c in tie_order if c in rest] + [c for c in rest if c not in tie_order]
         firsts = first_by(batch, [key], [arrival], payload).persist()
-        first_micros = firsts.agg(F.min(F.unix_micros(arrival))).first()[0]
-        if first_micros is None:
+        if firsts.isEmpty():
             firsts.unpersist()
             return
         new = firsts
-        if _exists(spark, emitted_root):
-            lo_micros = int(first_micros) - horizon_seconds * 1_000_000
-            lo_day = F.date_from_unix_date(F.lit(lo_micros // MICROS_PER_DAY))
-            prev = (spark.read.schema(_emitted_schema(batch.schema, key, arrival))
-                    .parquet(emitted_root)
-                    .where((F.col("batch") < batch_id) & (F.col("arrival_date") >= lo_day)
-                           & (F.unix_micros(F.col(arrival)) >= lo_micros))
-                    .select(key))
-            new = firsts.join(prev, key, "left_anti")
-        # Only the keys and arrival times are kept for later look-backs.  A
-        # range partitioning on (date, key) gives each task a contiguous span
-        # of dates, so a batch covering many days writes about one file per
-        # task and date boundary instead of one per task and date, and a busy
-        # day is still split over several tasks by key.
-        (new.select(key, arrival).withColumn("arrival_date", utc_date(arrival))
-         .repartitionByRange("arrival_date", key)
-         .write.mode("overwrite").partitionBy("arrival_date")
-         .parquet(f"{emitted_root}/batch={batch_id}"))
+        if path_exists(spark, emitted_root):
+            emitted = StructType([batch.schema[key], StructField("batch", LongType())])
+            seen = spark.read.schema(emitted).parquet(emitted_root).where(F.col("batch") < batch_id)
+            new = firsts.join(seen.select(key), key, "left_anti")
+        new.select(key).write.mode("overwrite").parquet(f"{emitted_root}/batch={batch_id}")
         handle(new.select(*batch.columns), batch_id)
         firsts.unpersist()
 
