@@ -28,7 +28,7 @@ def nearest_center(arr: Column, centers: Sequence[Sequence[float]]) -> Column:
     return F.array_min(F.array(*options)).getField("i")
 
 
-def lloyd_fixed_point(df: DataFrame, features: str, cluster: str, max_iter: int = 100
+def lloyd_fixed_point(df: DataFrame, features: str, cluster: str
                       ) -> tuple[DataFrame, list[list[float]]]:
     """Iterate means and reassignment until stable; returns assignments and centres.
 
@@ -37,7 +37,7 @@ def lloyd_fixed_point(df: DataFrame, features: str, cluster: str, max_iter: int
     """
     cur = df.withColumn("_arr", vector_to_array(features)).select("*")
     centers: list[list[float]] = []
-    for _ in range(max_iter):
+    while True:
         rows = (cur.groupBy(cluster).agg(Summarizer.mean(F.col(features)).alias("m"))
                 .orderBy(cluster).collect())
         centers = [list(r["m"].toArray()) for r in rows]

@@ -18,12 +18,21 @@ candidate's true cosine is computed from the sparse vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def title_norms(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
+    """Squared norm of each title's rating vector."""
+    return ratings.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm"))
+
+
+def cosine() -> Column:
+    """Cosine from ``dot`` and the squared norms ``na`` and ``nb``.
+
+    Ratings are halves, so both products are exact and equal cosines come out equal.
+    """
+    return F.sqrt(F.col("dot") * F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine")
 
 
 def exact_pair_cosines(ratings: DataFrame, rows_per_task: int = 2000) -> DataFrame:
@@ -43,7 +52,7 @@ def exact_pair_cosines(ratings: DataFrame, rows_per_task: int = 2000) -> DataFra
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("movie_id").alias("movie_b"), F.col("norm").alias("nb"))
     return (dots.join(na, "movie_a").join(nb, "movie_b")
-            .select("movie_a", "movie_b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine")))
+            .select("movie_a", "movie_b", cosine()))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -114,4 +123,4 @@ def pair_cosines(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("movie_id").alias("movie_b"), F.col("norm").alias("nb"))
     return (dots.join(na, "movie_a").join(nb, "movie_b")
-            .select("movie_a", "movie_b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine")))
+            .select("movie_a", "movie_b", cosine()))

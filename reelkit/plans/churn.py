@@ -22,7 +22,7 @@ from ..functions.time import ACTIVITY_END, date_lit, utc_date
 from ..operators.dedup import valid_plays
 from ..operators.metrics import confusion, precision_recall_f1, roc_auc
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import path_exists, write_table
 from ..sources.tables import read_table
 from .click_model import with_probability
 
@@ -155,10 +155,9 @@ def churn_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_churn_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability for every member, features as of the end of the activity period."""
-    try:
-        model = PipelineModel.load(churn_model_path(spark, data_dir))
-    except Exception:
-        model = train_churn_model(spark, data_dir)[0]
+    path = churn_model_path(spark, data_dir)
+    model = (PipelineModel.load(path) if path_exists(spark, path)
+             else train_churn_model(spark, data_dir)[0])
     pop = read_table(spark, data_dir, "members").select(
         "member_id", date_lit(ACTIVITY_END).alias("as_of"))
     scored = with_probability(model.transform(churn_features(spark, data_dir, pop)))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..operators.metrics import log_loss, roc_auc
 from ..session import work_dir
-from ..sources.sinks import materialize, write_table
+from ..sources.sinks import path_exists, materialize, write_table
 from ..sources.tables import read_table
 from .impressions import distinct_impressions, is_training_impression, slot_baseline_scores
 
@@ -136,10 +136,9 @@ def ctr_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_click_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved click pipeline, trained first if this dataset has none yet."""
     path = click_model_path(spark, data_dir)
-    try:
+    if path_exists(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        return train_click_model(spark, data_dir)[0]
+    return train_click_model(spark, data_dir)[0]
 
 
 def score_impressions(model: PipelineModel, impressions: DataFrame, members: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def member_features_at(spark: SparkSession, data_dir: str,
                        cutoff: str = TRAIN_TEST_BOUNDARY) -> DataFrame:
     """One feature row per member from activity strictly before ``cutoff`` (UTC).
 
-    Only rows dated before the cutoff are read (the bound reaches the scan as
-    a pushed filter), so later rows can never change the result.
+    The bound on plays applies after their re-deliveries are dropped, so later rows
+    can never change the result.
     """
     members = read_table(spark, data_dir, "members").select("member_id")
     cut = utc_ts(cutoff)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.clean import CATALOG_GENRES, trim_lower, trim_upper, valid_rating
 from ..functions.text import clean_text
 from ..functions.time import ACTIVITY_START, utc_date, utc_ts
-from ..operators.dedup import first_by
+from ..operators.dedup import PLAY_TIE_ORDER, first_by
 from ..session import work_dir
 from ..sources.sinks import read_written, write_table
 from ..sources.tables import read_table
@@ -55,7 +55,7 @@ def ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean play table: one row per valid play_id, partitioned by play_date."""
     raw = read_table(spark, data_dir, "plays")
     kept = first_by(raw, ["play_id"], ["received_at"],
-                    ["member_id", "movie_id", "started_at", "watch_seconds", "device", "client"])
+                    [*PLAY_TIE_ORDER, "device", "client"])
     reason = _first_reason(
         (F.col("started_at") < utc_ts(ACTIVITY_START), "started_before_period"),
         (F.col("started_at") > F.col("received_at"), "started_after_received"),

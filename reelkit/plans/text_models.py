@@ -24,14 +24,17 @@ from ..sources.sinks import write_table
 from .reviews import cleaned_reviews, review_tokens
 
 
-def text_feature_stages(vocab_size: int = 1 << 18, min_df: float = 1.0) -> list:
+WHOLE_VOCABULARY = (1 << 31) - 1
+
+
+def text_feature_stages(min_df: float = 1.0) -> list:
     """Cleaned text -> unigram and bigram counts, as saved pipeline stages."""
     return [
         RegexTokenizer(inputCol="body_clean", outputCol="words", pattern=TOKEN, gaps=False,
                        toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
-        CountVectorizer(inputCol="words", outputCol="uni_tf", vocabSize=vocab_size, minDF=min_df),
-        CountVectorizer(inputCol="bigrams", outputCol="bi_tf", vocabSize=vocab_size, minDF=min_df),
+        CountVectorizer(inputCol="words", outputCol="uni_tf", vocabSize=WHOLE_VOCABULARY, minDF=min_df),
+        CountVectorizer(inputCol="bigrams", outputCol="bi_tf", vocabSize=WHOLE_VOCABULARY, minDF=min_df),
         VectorAssembler(inputCols=["uni_tf", "bi_tf"], outputCol="features"),
     ]
 
@@ -66,7 +69,7 @@ def review_sentiment_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lda_review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 40,
-                      seed: int = 17, docs_per_step: int = 2000) -> DataFrame:
+                      seed: int = 17, passes: int = 10) -> DataFrame:
     """Topic mixture of every review from an online LDA model over term counts.
 
     Rows: review_id, topic (the most probable one) and topic_mixture, the
@@ -75,11 +78,10 @@ def lda_review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter:
     """
     toks = review_tokens(spark, data_dir)
     cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0, maxDF=0.5,
-                         vocabSize=1 << 16).fit(toks)
+                         vocabSize=WHOLE_VOCABULARY).fit(toks)
     counts = cv.transform(toks).cache()
-    n_docs = counts.count()
-    # Each online step samples about ``docs_per_step`` reviews.
-    rate = min(1.0, max(0.01, docs_per_step / max(n_docs, 1)))
+    # All steps together draw each review about ``passes`` times, at any size of the table.
+    rate = min(1.0, passes / max_iter)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="tf",
               topicDistributionCol="mix", subsamplingRate=rate, learningOffset=64.0,
               optimizeDocConcentration=True)
@@ -141,7 +143,9 @@ def word2vec_review_terms(spark: SparkSession, data_dir: str, k: int = 10, vecto
     query -- exact nearest neighbours without a join of all term pairs.
     """
     toks = review_tokens(spark, data_dir).cache()
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, windowSize=5, maxIter=3, seed=23,
+    # One partition for every two million tokens: few keep the vectors sharp, more share the work.
+    n_tokens = toks.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    w2v = Word2Vec(numPartitions=1 + n_tokens // 2_000_000, vectorSize=vector_size, minCount=min_count, windowSize=5, maxIter=3, seed=23,
                    inputCol="tokens", outputCol="doc_vec")
     model = w2v.fit(toks)
     model.write().overwrite().save(work_dir(spark, data_dir, "models", "review_word2vec"))
