@@ -108,7 +108,7 @@ def count_sequences(docs: DataFrame, levels: list[Level]) -> DataFrame:
             .groupBy("context", "word", "suffix").agg(F.sum("n").alias("n")))
 
 
-def gathered(parts: Iterator[np.ndarray], most: int = 8_000_000,
+def gathered(parts: Iterator[np.ndarray], most: int = 2_000_000,
              ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count equal columns of the arrays, giving out sums whenever ``most`` columns are held."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
