@@ -238,8 +238,9 @@ def remove_copied(docs: DataFrame, items: DataFrame, max_share: float = 0.5) ->
     found = find_copied(docs, items)
     share = F.try_divide(n_copied(F.col("spans")), F.col("n_words"))
     kept = found.where(F.coalesce(share, F.lit(0.0)) <= max_share)
-    pieces = F.udf(lambda text, found: without(text, found), "string")
-    return kept.withColumn("text", F.when(F.size("spans") > 0, pieces("text", "spans"))
+    # Spark may call the function for every row, so only texts to cut are handed to it.
+    pieces = F.udf(lambda text, found: text and without(text, found), "string")
+    return kept.withColumn("text", F.when(F.size("spans") > 0, pieces(F.when(F.size("spans") > 0, F.col("text")), "spans"))
                            .otherwise(F.col("text"))).select(*[col(c) for c in docs.columns])
 
 

@@ -169,7 +169,7 @@ def add_level(levels: list[Level], context, word, suffix, n) -> Level:
     with np.errstate(divide="ignore", invalid="ignore"):
         reserve = (parent.counts - kept + DISCOUNT * kinds) / parent.counts
         scores = np.log10((n - DISCOUNT) / parent.counts[at] + reserve[at] * 10 ** shorter)
-        gain = np.bincount(at, n * (scores - shorter) * np.log(10), size)
+        gain = np.bincount(at, n * (scores - shorter) * np.log(10), size).astype(float)
         gain += (parent.counts - kept) * np.log(np.maximum(reserve, 1e-12))
         state = (kinds > 0) & (gain > MIN_GAIN * kinds)
         parent.reserve = np.where(state, np.log10(reserve), np.nan)
