@@ -68,8 +68,9 @@ def thresholds(measured: DataFrame) -> DataFrame:
     (upper quartile less median) above the upper quartile.
     """
     m = F.col("measures")
-    stats = measured.where(~fixed_rules_failed(m)).groupBy("lang", "source").agg(*[
-        F.percentile_approx(ratio(m, name), F.array(F.lit(0.5), F.lit(0.75)), ACCURACY).alias(name)
+    stats = measured.groupBy("lang", "source").agg(*[
+        F.percentile_approx(F.when(~fixed_rules_failed(m), ratio(m, name)),
+                            F.array(F.lit(0.5), F.lit(0.75)), ACCURACY).alias(name)
         for name in ADAPTIVE])
     return stats.select("lang", "source", *[
         (F.get(name, F.lit(1)) + F.greatest(
@@ -102,7 +103,9 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     return (measured.join(limits, F.col("lang").eqNullSafe(F.col(lang))
                           & F.col("source").eqNullSafe(F.col(source)), "left")
             .withColumn("base_failed", fixed_rules_failed(m))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
+            # Both must hold.  Unlike an AND, this is not split and pushed down by a later filter,
+            # which would measure every text twice.
+            .withColumn("kept", F.least(~F.col("base_failed"), F.coalesce(within, F.lit(True))))
             .drop(lang, source, "limits"))
 
 
