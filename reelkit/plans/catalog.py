@@ -10,6 +10,8 @@ splitting) otherwise.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,39 @@ SELECT genre, rank::INT AS rank, movie_id, title, n_members FROM ranked WHERE ra
 """
 
 
+def title_completion_rate(spark: SparkSession, data_dir: str, share: float = 0.9) -> DataFrame:
+    """Per catalog title: valid plays, and how many of them reach ``share`` of the runtime.
+
+    Plays are counted by title and watch time before they meet the catalog, so the most
+    played title brings at most one row per second of a day to the join.  Titles nobody
+    played stay, with zero plays and no rate; titles without a runtime have no rate either.
+    """
+    counts = (valid_plays(read_table(spark, data_dir, "plays"), ["movie_id"])
+              .groupBy("movie_id", "watch_seconds").agg(F.count(F.lit(1)).alias("n")))
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "runtime_min").distinct()
+    # Decimal arithmetic: a play of exactly the required length is complete.
+    needed = F.lit(Decimal(str(share))) * F.col("runtime_min") * 60
+    per_title = movies.join(counts, "movie_id", "left").groupBy("movie_id", "runtime_min").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_plays"),
+        F.coalesce(F.sum(F.when(F.col("watch_seconds") >= needed, F.col("n"))), F.lit(0)).alias("reached"))
+    completed = F.when(F.col("runtime_min") > 0, F.col("reached")).cast("bigint")
+    return per_title.select("movie_id", F.col("n_plays").cast("bigint").alias("n_plays"),
+                            completed.alias("n_completed"),
+                            F.try_divide(completed.cast("double"), F.col("n_plays").cast("double"))
+                            .alias("completion_rate"))
+
+
+TITLE_COMPLETION_RATE_SQL = f"""
+WITH {VALID_PLAYS_SQL}
+SELECT m.movie_id, COUNT(play_id) AS n_plays,
+       CASE WHEN runtime_min > 0 THEN COUNT(play_id) FILTER (10 * watch_seconds >= 9 * 60 * runtime_min)
+       END AS n_completed,
+       n_completed / NULLIF(n_plays, 0) AS completion_rate
+FROM (SELECT DISTINCT movie_id, runtime_min FROM movies) m LEFT JOIN valid v ON v.movie_id = m.movie_id
+GROUP BY m.movie_id, runtime_min
+"""
+
+
 def _pair_is_test(member: str = "member_id", movie: str = "movie_id"):
     return ((F.col(member) + F.col(movie)) % 5) == 0
 

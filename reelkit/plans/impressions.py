@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clean import trim_lower
-from ..functions.time import TRAIN_TEST_BOUNDARY, utc_ts
+from ..functions.time import TRAIN_TEST_BOUNDARY, utc_date, utc_ts
 from ..operators.metrics import confusion, precision_recall_f1, roc_auc
 from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_table
@@ -26,6 +26,22 @@ def distinct_impressions(spark: SparkSession, data_dir: str, cols: list[str]) ->
     return read_table(spark, data_dir, "impressions").select(*need).distinct()
 
 
+def ad_frequency_capping_report(spark: SparkSession, data_dir: str, cap: int = 1) -> DataFrame:
+    """Impressions per member, ad and UTC day, and whether they exceed ``cap``."""
+    shown = distinct_impressions(spark, data_dir, ["member_id", "ad_id", "shown_at"]).where(
+        F.col("member_id").isNotNull())
+    return (shown.groupBy("member_id", "ad_id", utc_date("shown_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_impressions"))
+            .withColumn("over_cap", F.col("n_impressions") > cap))
+
+
+AD_FREQUENCY_CAPPING_REPORT_SQL = """
+SELECT member_id, ad_id, (shown_at AT TIME ZONE 'UTC')::DATE AS day,
+       COUNT(DISTINCT imp_id) AS n_impressions, n_impressions > 1 AS over_cap
+FROM impressions WHERE member_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def is_training_impression():
     return F.col("shown_at") < utc_ts(TRAIN_TEST_BOUNDARY)
 

@@ -30,6 +30,8 @@ CASES = [
      impressions.SLOT_BASELINE_CLASSIFICATION_METRICS_SQL),
     (profiling.null_rate_report, profiling.NULL_RATE_REPORT_SQL),
     (features.member_genre_pivot, features.MEMBER_GENRE_PIVOT_SQL),
+    (catalog.title_completion_rate, catalog.TITLE_COMPLETION_RATE_SQL),
+    (impressions.ad_frequency_capping_report, impressions.AD_FREQUENCY_CAPPING_REPORT_SQL),
     (profiling.profile_numeric_columns, profiling.PROFILE_NUMERIC_COLUMNS_SQL),
 ]
 
