@@ -5,8 +5,8 @@ factor products.  Items a user has already seen must be skipped, so users are
 first asked for ``k`` plus (almost) their number of seen items: one pass with
 ``k`` plus the 99th percentile of seen counts serves nearly everyone, and
 the few users who have seen more get a second pass restricted to them with a
-list long enough to hold ``k`` unseen items.  No user-item cross product is
-ever formed.
+list long enough to hold ``k`` unseen items.  MLlib scores every user against every
+item, block by block, and keeps only the top lists.
 """
 
 from __future__ import annotations

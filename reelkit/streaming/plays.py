@@ -89,14 +89,15 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
 
     First arrivals more than a day late (or ahead of the server clock) go to
     a late sink.  The others are aggregated per micro-batch by (title, hour
-    of started_at) and merged into a versioned result table: play counts and
-    watch time add up, and the window's viewer set is a set union, so
-    distinct viewers stay exact.  Because only first arrivals reach the
+    of started_at, member) and merged into a versioned table, where play counts
+    and watch time add up.  With one row per viewer, distinct viewers stay exact and
+    no row grows with a title's audience.  Because only first arrivals reach the
     merge, a play is counted once however often it is delivered.
     """
-    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "plays_per_movie_hourly")
-    schema = ("movie_id BIGINT, window_start TIMESTAMP, n_plays BIGINT, watch_seconds BIGINT, "
-              "members ARRAY<BIGINT>")
+    root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "viewers_per_movie_hourly")
+    keys = ["movie_id", "window_start", "member_id"]
+    schema = ("movie_id BIGINT, window_start TIMESTAMP, member_id BIGINT, n_plays BIGINT, "
+              "watch_seconds BIGINT")
     ws = F.when(F.col("watch_seconds").between(0, 86400), F.col("watch_seconds"))
 
     late_handle, _ = append_handler(
@@ -106,14 +107,12 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
     def merge(current: DataFrame, plays: DataFrame) -> DataFrame:
         batch = plays.where(_in_time())
         part = (batch.withColumn("window_start", F.window("started_at", "1 hour").getField("start"))
-                .groupBy("movie_id", "window_start")
+                .groupBy(*keys)
                 .agg(F.count(F.lit(1)).alias("n_plays"),
-                     F.coalesce(F.sum(ws), F.lit(0)).cast("bigint").alias("watch_seconds"),
-                     F.collect_set("member_id").alias("members")))
-        return (current.unionByName(part).groupBy("movie_id", "window_start")
+                     F.coalesce(F.sum(ws), F.lit(0)).cast("bigint").alias("watch_seconds")))
+        return (current.unionByName(part).groupBy(*keys)
                 .agg(F.sum("n_plays").alias("n_plays"),
-                     F.sum("watch_seconds").cast("bigint").alias("watch_seconds"),
-                     F.array_distinct(F.flatten(F.collect_list("members"))).alias("members")))
+                     F.sum("watch_seconds").cast("bigint").alias("watch_seconds")))
 
     count_handle, read = versioned_handler(spark, root, schema, merge)
 
@@ -123,8 +122,9 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
 
     table = run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY,
                        tie_order=PLAY_TIE_ORDER)
-    return table.select("movie_id", "window_start", "n_plays",
-                        F.size("members").cast("bigint").alias("n_members"), "watch_seconds")
+    return (table.groupBy("movie_id", "window_start")
+            .agg(F.sum("n_plays").alias("n_plays"), F.count("member_id").alias("n_members"),
+                 F.sum("watch_seconds").alias("watch_seconds")))
 
 
 def stream_member_watch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
