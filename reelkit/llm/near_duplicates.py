@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.llm.common import col, read_corpus, stored
@@ -24,6 +24,8 @@ from reelkit.llm.hashing import BASE, INVERSE, join, mix, powers, signed, tokens
 SHINGLE = 5
 BANDS, ROWS = 20, 6
 SIMILARITY = 0.8
+# Rounding errors must not turn a pair away before its exact comparison.
+SLACK = 1e-6
 # Rows handled at once, which bounds the number of darts in memory.
 STEP = 2000
 
@@ -196,34 +198,54 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     (common / (F.size("theirs") + F.size("added"))).alias("similarity")))
 
 
-def finer_buckets(tested: DataFrame, roots: DataFrame) -> DataFrame:
-    """New buckets (key, id) that hold every similar pair across classes among the texts of a hub.
+def similar(tested: DataFrame) -> DataFrame:
+    return tested.where(F.col("similarity") >= SIMILARITY).select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
-    Let x be less similar to the hub than required, and y any other of its texts.  If x and y share no
-    element that the hub lacks, and none of the hub's that both lack, y is no more similar to x
-    than the hub is.  So only texts that agree in such an element can be linked.  An element that
-    both lack matters only if y is smaller than the hub and x is nearly within it.
+
+def classes_of(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``root`` of every id: the least id that ``links`` connect to it, or itself."""
+    return stored(ids.select(F.col("doc_id").alias("id")).join(components(links), "id", "left")
+                  .select("id", F.coalesce("root", "id").alias("root")), "roots")
+
+
+def missed_pairs(tested: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (id, hub) of texts in different classes, beside the same hub, that can still be similar.
+
+    Write x' for the elements in which x differs from the hub, and r for (1 - s) / (1 + s), where s is
+    the similarity required.  Then x and y are similar if x' and y' differ in at most r * (|x| + |y|)
+    elements, so x' and y' share at least (|x'| + |y'| - r * (|x| + |y|)) / 2.  With the elements of
+    all x' in one order, the rarest first, the first shared one must come early enough in both to
+    leave room for the others.  Edits are mostly rare, so few pairs pass, even in a large group.
+
+    ``far`` and ``near`` bound that place before the other text is known, for the text that differs more
+    from the hub and for the one that differs less.  If the hub links y, it does not link x.
     """
-    placed = stored(tested.select("id", "hub").join(
-        roots.withColumnRenamed("root", "own_root"), "id").join(
-        roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root")), "hub"), "placed")
-    several = placed.groupBy("hub").agg(
-        F.count("*").alias("n"), F.max((F.col("own_root") != F.col("hub_root")).cast("int")).alias("apart")
-        ).where("n > 1 AND apart = 1").select("hub")
-    at_hub = tested.join(placed.join(several, "hub", "left_semi"), ["hub", "id"])
-    small = F.size("added") < F.size("dropped")
-    within = F.col("common") >= SIMILARITY * (F.col("common") + F.size("added"))
-    none = F.array().cast("array<bigint>")
-    marks = F.concat(
-        F.transform("added", lambda e: F.struct(F.xxhash64("hub", e).alias("key"), F.lit(True).alias("all"))),
-        F.transform(F.when(small | within & (F.col("own_root") != F.col("hub_root")), F.col("dropped"))
-                    .otherwise(none), lambda e: F.struct(F.xxhash64("hub", e, F.lit("dropped")).alias("key"),
-                                                         small.alias("all"))))
-    buckets = stored(at_hub.select("id", "own_root", F.explode(marks).alias("mark"))
-                     .select("id", "own_root", "mark.*"), "finer")
-    apart = buckets.groupBy("key").agg(F.min("own_root").alias("a"), F.max("own_root").alias("b"),
-                                       F.max("all").alias("all")).where("a <> b AND all").select("key")
-    return buckets.join(apart, "key").select("key", "id").distinct()
+    ratio = (1 - SIMILARITY) / (1 + SIMILARITY)
+    size, differs = F.col("common") + F.size("added"), F.size("added") + F.size("dropped")
+    hub_size = F.col("common") + F.size("dropped")
+    reach = size * (1 - SIMILARITY) / SIMILARITY
+    linked = F.col("similarity") >= SIMILARITY
+    least = F.greatest(differs - reach / 2, F.when(linked, (differs + ratio * (hub_size - size)) / 2))
+    loose = tested.where(~linked).select("hub").distinct()
+    marks = stored(tested.join(loose, "hub", "left_semi").join(roots, "id").select(
+        "hub", "id", "root", size.alias("size"), differs.alias("differs"),
+        (reach + 1 + SLACK).alias("far"), (differs - least + 1 + SLACK).alias("near"),
+        F.explode(F.concat("added", "dropped")).alias("mark")), "marks")
+    shared = marks.groupBy("hub", "mark").agg(
+        F.count("*").alias("times"), (F.min("root") < F.max("root")).alias("apart")).where("times > 1")
+    own = Window.partitionBy("hub", "id")
+    # The elements that no other text shares come first, and are only counted.
+    place = F.col("differs") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "mark"))
+    early = stored(marks.join(shared, ["hub", "mark"]).withColumn("place", place)
+                   .where("apart AND place <= greatest(far, near)")
+                   .withColumn("most", F.col("differs") - 2 * F.col("place") + 2 + ratio * F.col("size") + SLACK)
+                   .withColumn("least", F.col("differs") - ratio * F.col("size"))
+                   .select("hub", "mark", "id", "root", "differs", "place", "far", "near", "most", "least"),
+                   "early")
+    x, y = early.where("place <= far").alias("x"), early.where("place <= near").alias("y")
+    return x.join(y, F.expr("""x.hub = y.hub AND x.mark = y.mark AND x.root <> y.root
+                               AND x.differs >= y.differs AND x.most >= y.least AND y.most >= x.least""")
+                  ).select(F.col("x.id").alias("id"), F.col("y.id").alias("hub")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -233,10 +255,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts linked by a similarity of 0.8 or more, directly or through others.  A row without
     words is a class of its own, null texts too.  Repeated rows get equal results.
 
-    Every text is compared with one hub in each bucket, not with every other text.  Texts that a
-    hub does not link are dealt out again by the elements in which they differ from it, until
-    a round links no more classes.  So a group of thousands of copies costs about one comparison
-    for each.
+    Every text is compared with one hub in each bucket, not with every other text, so a group of
+    thousands of copies costs about one comparison for each.  Of the other pairs in a bucket,
+    those in one class need no comparison, and ``missed_pairs`` finds all that can be similar.
     """
     signed_docs = stored(sign(docs), "signatures")
     texts = stored(signed_docs.groupBy("text_hash", "weight").agg(
@@ -246,21 +267,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # The ids grow with the corpus, so they are not broadcast at any size.
     sets = stored(shingle_sets(docs.join(ids.hint("merge"), "doc_id", "left_semi")
                                .dropDuplicates(["doc_id"])), "sets")
-    roots = ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
-    links = None
-    while True:
-        tested = stored(compared(pairs, sets), "compared")
-        found = tested.where(F.col("similarity") >= SIMILARITY).select(
-            F.col("id").alias("a"), F.col("hub").alias("b"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = stored(ids.select(F.col("doc_id").alias("id")).join(components(links), "id", "left")
-                       .select("id", F.coalesce("root", "id").alias("root")), "roots")
-        again = with_hubs(finer_buckets(tested, roots))
-        pairs = (again.join(roots, "id").join(
-            roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root")), "hub")
-            .where("root <> hub_root").select("id", "hub"))
+    tested = stored(compared(pairs, sets), "compared")
+    links = similar(tested)
+    missed = stored(missed_pairs(tested, classes_of(ids, links)), "missed")
+    links = stored(links.unionByName(similar(compared(missed, sets))), "similar")
+    roots = classes_of(ids, links)
     text_ids = texts.select("text_hash", "weight", F.col("id").alias("text_id")).join(
         roots.withColumnRenamed("id", "text_id"), "text_id", "left")
     classes = signed_docs.select("doc_id", "text_hash", "weight").distinct().join(

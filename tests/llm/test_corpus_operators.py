@@ -90,6 +90,32 @@ def test_near_duplicates_link_edited_copies(make_docs):
     assert near_duplicates.one_of_each(docs.unionByName(docs)).count() == 14
 
 
+def test_near_duplicate_classes_match_brute_force(make_docs):
+    """Copies that share some edits: many are similar to another copy, but not to the most common one."""
+    rng, texts = random.Random(3), {}
+    for group in range(3):
+        base = prose(group, 120).split()
+        for i in range(60):
+            words = list(base)
+            for at in rng.sample(range(5, 115, 10), rng.randint(0, 7)):
+                words[at] = rng.choice(["red", "blue"])
+            texts[100 * group + i] = " ".join(words)
+    grams = {}
+    for key, text in texts.items():
+        w = text.split()
+        grams[key] = Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    root = {key: key for key in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and (grams[a] & grams[b]).total() >= 0.8 * (grams[a] | grams[b]).total():
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = {k: new if r == old else r for k, r in root.items()}
+    docs = make_docs(list(texts.items()), "doc_id BIGINT, text STRING")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert 3 < len(set(root.values())) < len(texts)
+    assert got == root
+
+
 def test_model_predicts_what_it_has_seen(make_docs):
     docs = make_docs([(i, "the cat sat on the mat " * 5, "en", "s", 0) for i in range(30)] + [(99, None)])
     rows = {r["doc_id"]: r for r in language_model.score_documents(docs, docs).collect()}
