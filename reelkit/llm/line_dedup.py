@@ -1,94 +1,60 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated runs of lines.
 
-A gram is the shortest run of whole lines with ``GRAM_WORDS`` words.  Of the grams that start within as
-many words, the one of the smallest hash becomes a fingerprint.  Hence two documents
-that share a run of lines with ``MIN_WORDS`` words share a fingerprint in it.  Matching fingerprints are
-extended line by line both ways, and a run long enough is deleted wherever it comes later.
+From every line on, the shortest run of whole lines with ``MIN_WORDS`` words gets a hash.  A longer run
+consists of such shortest runs, so it is repeated where they are: all places of a hash but the
+first are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.llm.common import WORD, col, read_corpus, stored, unused
 
 MIN_WORDS = 50
-GRAM_WORDS = MIN_WORDS // 2
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """The lines with words: doc_id, line (number from 1), hash, words, and ``at`` (words before it)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1))).select(
         "doc_id", (F.col("pos") + 1).alias("line"), F.xxhash64("col").alias("hash"),
-        F.regexp_count("col", F.lit(WORD)).alias("words")).where("words > 0")
+        F.regexp_count("col", F.lit(WORD)).alias("words")).where("words > 0 AND doc_id IS NOT NULL")
     before = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     # Rows that repeat a document count once.
     return lines.dropDuplicates(["doc_id", "line"]).withColumn(
         "at", F.coalesce(F.sum("words").over(before), F.lit(0)))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """doc_id, line, gram hash, and the lines around: ``ahead`` (from its first on) and ``behind``."""
-    order = Window.partitionBy("doc_id").orderBy("at")
-    near, past = order.rangeBetween(0, GRAM_WORDS - 1), order.rangeBetween(1 - GRAM_WORDS, 0)
-    around = F.struct("hash", "words", "line")
-    grams = lines.select(
-        "doc_id", "line", "at", F.collect_list("hash").over(near).alias("gram_lines"),
-        F.sum("words").over(near).alias("gram_words"),
-        F.collect_list(around).over(order.rangeBetween(0, MIN_WORDS)).alias("ahead"),
-        F.reverse(F.collect_list(around).over(order.rangeBetween(-MIN_WORDS, -1))).alias("behind"))
-    grams = grams.withColumn("gram", F.when(
-        F.col("gram_words") >= GRAM_WORDS, F.xxhash64("gram_lines")))
-    smallest = grams.withColumn("smallest", F.min("gram").over(near))
-    # A gram is the smallest of some window if no window around it has only smaller minima.
-    return (smallest.withColumn("chosen", F.max("smallest").over(past))
-            .where("gram = chosen").select(
-                "doc_id", "line", "gram", "ahead", "behind",
-                F.get("ahead", F.size("gram_lines"))["hash"].alias("after"),
-                F.get("behind", F.lit(0))["hash"].alias("before")))
-
-
-def equal_start(left: Column, right: Column) -> Column:
-    """The leading elements of ``left`` whose hashes equal those of ``right``."""
-    differs = F.transform(left, lambda x, i: F.coalesce(
-        x["hash"] != F.get(right, i)["hash"], F.lit(True)))
-    first = F.array_position(differs, True)
-    return F.when(first == 0, left).otherwise(
-        F.slice(left, 1, F.greatest(F.lit(0), F.coalesce(first, F.lit(1)).cast("int") - 1)))
+def shortest_runs(lines: DataFrame) -> DataFrame:
+    """doc_id, ``run`` (its line numbers) and ``key`` (hash of its lines) of the shortest run from each line on."""
+    ahead = Window.partitionBy("doc_id").orderBy("at").rangeBetween(0, MIN_WORDS - 1)
+    return lines.select(
+        "doc_id", F.collect_list("line").over(ahead).alias("run"),
+        F.xxhash64(F.collect_list("hash").over(ahead)).alias("key"),
+        F.sum("words").over(ahead).alias("size")).where(F.col("size") >= MIN_WORDS).drop("size")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line number of all lines in runs of ``MIN_WORDS`` or more that come earlier too.
 
-    Earlier means in a document of smaller doc_id, or further up in the same one.
+    Earlier means in a document of smaller doc_id, or further up in the same one.  If a run overlaps
+    its first place, the lines of the first place are not counted.
     """
-    prints = stored(fingerprints(text_lines(docs)), "fingerprints")
-    # The first place of a gram may share less of the run than the first place of the gram with
-    # its neighbouring line, so both count.
-    keys = prints.select("doc_id", "line", F.explode(F.array(
-        F.xxhash64("gram"), F.xxhash64("gram", F.lit("after"), "after"),
-        F.xxhash64("gram", F.lit("before"), "before"))).alias("key"))
-    firsts = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                      F.count("*").alias("n")).where("n > 1"))
-    matches = (keys.join(firsts, "key").where("struct(doc_id, line) <> first")
-               .select("doc_id", "line", F.col("first.doc_id").alias("first_doc"),
-                       F.col("first.line").alias("first_line")).distinct())
-    earlier = prints.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"),
-                            F.col("ahead").alias("first_ahead"), F.col("behind").alias("first_behind"))
-    run = F.concat(equal_start(F.col("ahead"), F.col("first_ahead")),
-                   equal_start(F.col("behind"), F.col("first_behind")))
-    words = F.aggregate("run", F.lit(0).cast("bigint"), lambda n, x: n + x["words"])
-    return (matches.join(earlier, ["first_doc", "first_line"]).join(prints, ["doc_id", "line"])
-            .select("doc_id", run.alias("run")).where(words >= MIN_WORDS)
-            .select("doc_id", F.explode("run.line").alias("line")).distinct())
+    runs = stored(shortest_runs(text_lines(docs)), "runs").withColumn(
+        "place", F.struct("doc_id", F.element_at("run", 1).alias("line"), F.element_at("run", -1).alias("last")))
+    firsts = runs.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("final")).where(
+        "first <> final").drop("final")
+    again = F.filter("run", lambda line: (F.col("doc_id") != F.col("first.doc_id")) | (line > F.col("first.last")))
+    return (runs.join(firsts, "key").where("place <> first")
+            .select("doc_id", F.explode(again).alias("line")).distinct())
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """Delete the repeated lines from ``text``, and add ``removed_lines``, their number.
 
     Of every run of lines with 50 or more words, the first occurrence stays.  Other
-    texts, also null and empty ones, stay as they are; a text that repeats earlier ones
+    texts, also null and empty ones and those without a doc_id, stay as they are; a text that repeats earlier ones
     entirely becomes empty.  Rows that repeat a doc_id, which identifies a text, are cleaned alike.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "removed_lines"])

@@ -131,6 +131,24 @@ def test_line_runs_stay_once(make_docs):
     assert got == {1: "start one\n" + passage, 2: "end two", 3: None, 4: "start one"}
 
 
+def test_later_copies_are_compared_with_each_other(make_docs):
+    """The first document shares too little with the others, wherever its part of the passage lies."""
+    lines = [prose(i, 5) for i in range(12)]
+    for start in range(6):
+        part = "\n".join(lines[start:start + 7])
+        docs = make_docs([(1, part), (2, "\n".join(lines)), (3, "\n".join(lines) + "\nend"), (4, "\n".join(lines))],
+                         "doc_id BIGINT, text STRING")
+        got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(docs).collect()}
+        assert got == {1: part, 2: "\n".join(lines), 3: "end", 4: ""}
+
+
+def test_first_place_of_a_line_repeated_at_once_stays(make_docs):
+    docs = make_docs([(1, "\n".join([prose(1, 10)] * 12)), (None, prose(2, 60)), (None, prose(2, 60))],
+                     "doc_id BIGINT, text STRING")
+    got = sorted(r["text"] for r in line_dedup.remove_repeated(docs).collect())
+    assert got == sorted(["\n".join([prose(1, 10)] * 5), prose(2, 60), prose(2, 60)])
+
+
 def test_copied_spans_are_found_and_cut(make_docs):
     item = prose(5, 30)
     items = make_docs([(1, item), (2, "tiny item"), (3, None)], "item_id BIGINT, text STRING")
