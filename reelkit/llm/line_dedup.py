@@ -1,13 +1,13 @@
 """Removal of repeated runs of lines.
 
-From every line on, the shortest run of whole lines with ``MIN_WORDS`` words gets a hash.  A longer run
-consists of such shortest runs, so it is repeated where they are: all places of a hash but the
-first are deleted.
+The shortest runs of whole lines with ``MIN_WORDS`` words that start or end at each line get a hash.
+Together they cover every longer run, whatever the lengths of its lines, so it is repeated
+where they are: all places of a hash but the first are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelkit.llm.common import WORD, col, read_corpus, stored, unused
@@ -27,12 +27,21 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def shortest_runs(lines: DataFrame) -> DataFrame:
-    """doc_id, ``run`` (its line numbers) and ``key`` (hash of its lines) of the shortest run from each line on."""
-    ahead = Window.partitionBy("doc_id").orderBy("at").rangeBetween(0, MIN_WORDS - 1)
-    return lines.select(
-        "doc_id", F.collect_list("line").over(ahead).alias("run"),
-        F.xxhash64(F.collect_list("hash").over(ahead)).alias("key"),
-        F.sum("words").over(ahead).alias("size")).where(F.col("size") >= MIN_WORDS).drop("size")
+    """doc_id, ``run`` (its line numbers) and ``key`` (hash of its lines) of the shortest runs at each line.
+
+    A run from a line on misses the end of a passage, if less than ``MIN_WORDS`` words follow a long
+    line there; the run that ends at the last line has it.
+    """
+    def run(lines_of: WindowSpec) -> Column:
+        return F.struct(F.collect_list("line").over(lines_of).alias("run"),
+                        F.xxhash64(F.collect_list("hash").over(lines_of)).alias("key"),
+                        F.sum("words").over(lines_of).alias("size"))
+
+    document = Window.partitionBy("doc_id")
+    ahead = document.orderBy("at").rangeBetween(0, MIN_WORDS - 1)
+    behind = document.orderBy(F.col("at") + F.col("words")).rangeBetween(1 - MIN_WORDS, 0)
+    return (lines.select("doc_id", F.array(run(ahead), run(behind)).alias("runs"))
+            .select("doc_id", F.inline(F.array_distinct("runs"))).where(F.col("size") >= MIN_WORDS).drop("size"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -142,6 +142,13 @@ def test_later_copies_are_compared_with_each_other(make_docs):
         assert got == {1: part, 2: "\n".join(lines), 3: "end", 4: ""}
 
 
+def test_short_lines_beside_long_ones_are_repeated_too(make_docs):
+    passage = "\n".join([prose(1, 30), prose(2, 80), prose(3, 30)])
+    docs = make_docs([(1, f"one\n{passage}\nhere"), (2, f"two\n{passage}\nthere")], "doc_id BIGINT, text STRING")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(docs).collect()}
+    assert got == {1: f"one\n{passage}\nhere", 2: "two\nthere"}
+
+
 def test_first_place_of_a_line_repeated_at_once_stays(make_docs):
     docs = make_docs([(1, "\n".join([prose(1, 10)] * 12)), (None, prose(2, 60)), (None, prose(2, 60))],
                      "doc_id BIGINT, text STRING")
