@@ -35,7 +35,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 class ItemAutomaton:
     """Suffix automaton over the words of many items, with the items that own each window."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [0], [0]
@@ -138,7 +138,7 @@ class ItemAutomaton:
 
 def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, bytes]]]:
     """The items, collected in blocks of bounded size."""
-    rows = items.where(col(text).isNotNull() & col(item_id).isNotNull()).select(
+    rows = items.where(col(text).isNotNull()).select(
         col(item_id).cast("string").alias("id"), col(text).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
@@ -151,7 +151,8 @@ def find_copied(docs: DataFrame, items: DataFrame, text: str = "text", keep_text
                 item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Add ``n_words``, ``spans`` (of word numbers) and ``items`` (their ids) to every row.
 
-    Null texts have no words; items without words are never found.  Without ``keep_text``
+    Null texts have no words; items without words are never found.  Items without an id are
+    matched like others, and are a single null in ``items``.  Without ``keep_text``
     the result lacks the text.  Columns that have one of the added names are replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_words", "spans", "items")])
@@ -189,7 +190,7 @@ def scan_block(docs: DataFrame, block: list[tuple[str, bytes]], text: str, name:
             for value in batch.column(text).cast(pa.binary()):
                 words = words_of(value.as_py())
                 spans, found = automaton.scan(words)
-                rows.append({"n_words": len(words), "items": sorted(found),
+                rows.append({"n_words": len(words), "items": list(found),
                              "spans": [{"first": a, "after": b} for a, b in spans]})
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [pa.array(rows, arrow)],

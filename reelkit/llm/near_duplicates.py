@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkit.llm.common import col, read_corpus, stored
+from reelkit.llm.common import col, read_corpus, stored, unused
 from reelkit.llm.hashing import BASE, INVERSE, join, mix, powers, signed, tokens
 
 SHINGLE = 5
@@ -285,11 +285,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the least doc_id of every class of near duplicates, with all its columns.
 
-    Rows that repeat a doc_id are copies too: one of them stays.
+    Rows that repeat a doc_id are copies too: one of them stays.  Every row without a doc_id counts as
+    a document of its own, under a large random id; the result has it without an id again.
     """
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        *[col(c) for c in docs.columns])
+    nameless, = unused(docs, "nameless")
+    number = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 2) + F.lit(1 << 62)
+    # Written once, so that each row keeps its id.
+    added = stored(docs.where("doc_id IS NULL").withColumn("doc_id", number), "nameless")
+    named = docs.where("doc_id IS NOT NULL").withColumn(nameless, F.lit(False)).unionByName(
+        added.withColumn(nameless, F.lit(True)))
+    kept = near_duplicate_classes(named).where("doc_id = class_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        *[F.when(~col(nameless), F.col("doc_id")).alias(c) if c == "doc_id" else col(c) for c in docs.columns])
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

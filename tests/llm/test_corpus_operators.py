@@ -90,6 +90,15 @@ def test_near_duplicates_link_edited_copies(make_docs):
     assert near_duplicates.one_of_each(docs.unionByName(docs)).count() == 14
 
 
+def test_documents_without_an_id_are_kept_once(make_docs):
+    docs = make_docs([(None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)), (5, prose(3, 60)),
+                      (None, prose(3, 60)), (None, None), (6, prose(4, 60))], "doc_id BIGINT, text STRING")
+    got = near_duplicates.one_of_each(docs)
+    assert got.schema == docs.schema
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        (None, prose(1, 60)), (None, prose(2, 60)), (5, prose(3, 60)), (None, None), (6, prose(4, 60))]))
+
+
 def test_near_duplicate_classes_match_brute_force(make_docs):
     """Copies that share some edits: many are similar to another copy, but not to the most common one."""
     rng, texts = random.Random(3), {}
@@ -168,6 +177,13 @@ def test_copied_spans_are_found_and_cut(make_docs):
     assert cleaned[1] == "before \n after " + prose(6, 60) and 4 not in cleaned and cleaned[3] is None
 
 
+def test_items_without_an_id_are_cut_too(make_docs):
+    items = make_docs([(None, prose(5, 30)), (1, prose(6, 30)), (None, prose(7, 30))], "item_id BIGINT, text STRING")
+    docs = make_docs([(1, f"{prose(5, 30)} {prose(6, 30)} {prose(8, 90)}")], "doc_id BIGINT, text STRING")
+    assert decontamination.find_copied(docs, items).first()["items"] == [None, "1"]
+    assert decontamination.remove_copied(docs, items).first()["text"] == "\n " + prose(8, 90)
+
+
 def test_chat_format_reads_back(make_docs):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|>"), (1, 1, "user", "<\\|im_sep|>"), (1, 2, "assistant", "ok <|"),
