@@ -74,31 +74,35 @@ def sampled_candidates(ratings: DataFrame, candidates: int = 30, title_budget: i
                        member_budget: int = 50, seed: int = 29) -> DataFrame:
     """Likely most similar titles per title, from a sampled self-join.
 
-    Each rating row is kept with probability ``q = min(1, title_budget /
-    raters of the title) * min(1, member_budget / ratings of the member)``,
-    decided by a hash of (member, title), so popular titles and very active
-    members are thinned out before the join and no member contributes more
-    than about ``member_budget``^2 pairs.  Kept pairs are weighted by
-    1 / (q_a q_b), which makes the summed products an unbiased estimate of
-    the dot product; the ``candidates`` best estimates per title are
-    returned as unordered pairs (movie_a < movie_b).
+    A popular title keeps the share ``q = min(1, title_budget / raters)`` of its
+    members, those with the smallest hashes.  The hash is of the member alone,
+    so of two titles' common raters the smaller ``q`` is kept, not the
+    product, and the estimate stays as good when titles gain raters.  Each
+    rating of a very active member is kept with probability ``r = min(1,
+    member_budget / ratings)``, so no member contributes more than about
+    ``member_budget``^2 pairs.  Kept pairs are weighted by
+    1 / (min(q_a, q_b) r^2), which makes the summed products an unbiased
+    estimate of the dot product; the ``candidates`` best estimates per title
+    are returned as unordered pairs (movie_a < movie_b).
     """
-    per_title = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_t"),
-                                                F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
-    per_member = ratings.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_m"))
-    q = (F.least(F.lit(1.0), F.lit(float(title_budget)) / F.col("n_t"))
-         * F.least(F.lit(1.0), F.lit(float(member_budget)) / F.col("n_m")))
-    kept = (ratings.join(per_title, "movie_id").join(per_member, "member_id")
-            .withColumn("q", q)
-            .where(_uniform(F.col("member_id"), F.col("movie_id"), F.lit(seed)) < F.col("q"))
-            .select("member_id", "movie_id", (F.col("rating") / F.col("q")).alias("w"), "norm"))
+    per_title = ratings.groupBy("movie_id").agg(
+        F.least(F.lit(1.0), F.lit(float(title_budget)) / F.count(F.lit(1))).alias("q"),
+        F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
+    per_member = ratings.groupBy("member_id").agg(
+        F.least(F.lit(1.0), F.lit(float(member_budget)) / F.count(F.lit(1))).alias("r"))
+    kept = (ratings.join(per_title, "movie_id")
+            .where(_uniform(F.col("member_id"), F.lit(seed)) < F.col("q"))
+            .join(per_member, "member_id")
+            .where(_uniform(F.col("member_id"), F.col("movie_id"), F.lit(seed)) < F.col("r"))
+            .select("member_id", "movie_id", (F.col("rating") / F.col("r")).alias("w"), "q", "norm"))
     a = kept.select("member_id", F.col("movie_id").alias("movie_a"), F.col("w").alias("wa"),
-                    F.col("norm").alias("na"))
+                    F.col("q").alias("qa"), F.col("norm").alias("na"))
     b = kept.select("member_id", F.col("movie_id").alias("movie_b"), F.col("w").alias("wb"),
-                    F.col("norm").alias("nb"))
+                    F.col("q").alias("qb"), F.col("norm").alias("nb"))
     est = (a.join(b, "member_id").where(F.col("movie_a") != F.col("movie_b"))
            .groupBy("movie_a", "movie_b")
-           .agg((F.sum(F.col("wa") * F.col("wb")) / (F.first("na") * F.first("nb"))).alias("est")))
+           .agg((F.sum(F.col("wa") * F.col("wb") / F.least("qa", "qb"))
+                 / (F.first("na") * F.first("nb"))).alias("est")))
     w = Window.partitionBy("movie_a").orderBy(F.desc("est"), F.asc("movie_b"))
     best = est.withColumn("r", F.row_number().over(w)).where(F.col("r") <= candidates)
     return best.select(F.least("movie_a", "movie_b").alias("movie_a"),

@@ -217,3 +217,12 @@ def test_exact_quantiles_match_numpy_interpolation(spark):
     assert "d" not in got
     whole = exact_quantiles(df, "v", [0.5])
     assert np.isclose(whole[None][0], np.median([v for _, v in rows if v is not None]))
+
+
+def test_sampled_candidates_keep_common_raters_of_popular_titles(spark):
+    """Twenty pairs of titles, each rated by the same 2,000 members, of whom about 20 are sampled."""
+    from reelkit.operators.similarity import sampled_candidates
+    ratings = spark.range(80_000).selectExpr(
+        "id div 2 AS member_id", "(id div 4000) * 2 + id % 2 AS movie_id", "4.0D AS rating")
+    got = sampled_candidates(ratings, candidates=1, title_budget=20).collect()
+    assert {tuple(r) for r in got} == {(2 * i, 2 * i + 1) for i in range(20)}
