@@ -3,7 +3,7 @@
 Texts are cut into pieces: runs of letters and digits, and runs of one punctuation mark.  Each piece has a
 sparse random index vector, derived from its hash.  The vector of a frequent piece is the sum
 of its neighbours' index vectors over the whole corpus, so pieces used alike have similar
-vectors.  A document's features are the mean and spread of its vectors.  A network of two
+vectors; any other piece counts by its index vector.  A document's features are the mean and spread of its vectors.  A network of two
 layers turns them into a probability, and a temperature fitted on rows apart calibrates it.
 """
 
@@ -23,7 +23,9 @@ from reelkit.llm.hashing import BYTES, SPACES, mix, signed, tokens
 WIDTH = 48
 NONZERO = 4
 REACH = 2
-# A piece has a vector of its own if it makes up this share of all pieces; hence at most 20,000 have.
+# Texts' pieces are turned into vectors in steps of so many, which bounds the memory.
+STEP = 100_000
+# A piece has a learned vector if it makes up this share of all pieces; hence at most 20,000 have.
 MIN_SHARE = 5e-5
 # The network is fitted on at most so many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -57,18 +59,18 @@ def neighbour_sums(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        places, signs = index_entries(known)
         sums = np.zeros(len(known) * WIDTH)
         for batch in batches:
             for _, hashes, rows in tokens(batch.column("text"), PIECES, fold=False):
                 at = lookup(known, hashes)
+                places, signs = index_entries(hashes)
                 row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
                 for step in range(1, REACH + 1):
-                    near = (row[step:] == row[:-step]) & (at[step:] >= 0) & (at[:-step] >= 0)
-                    left, right = at[:-step][near], at[step:][near]
-                    for i in range(NONZERO):
-                        sums += np.bincount(left * WIDTH + places[right, i], signs[right, i], len(sums))
-                        sums += np.bincount(right * WIDTH + places[left, i], signs[left, i], len(sums))
+                    left = np.flatnonzero(row[step:] == row[:-step])
+                    for own, other in ((left, left + step), (left + step, left)):
+                        own, other = own[at[own] >= 0], other[at[own] >= 0]
+                        for i in range(NONZERO):
+                            sums += np.bincount(at[own] * WIDTH + places[other, i], signs[other, i], len(sums))
         table = sums.reshape(-1, WIDTH)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays(
@@ -93,27 +95,33 @@ class WordVectors:
     vectors: np.ndarray
 
     def features(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Mean and mean square of the known pieces' vectors, and the share of unknown pieces."""
-        at = lookup(self.pieces, hashes)
+        """Mean and mean square of the pieces' vectors, and the shares of distinct and of unlearned pieces."""
         lengths = np.diff(rows)
         row = np.repeat(np.arange(len(lengths)), lengths)
-        known = at >= 0
         out = np.zeros((len(lengths), 2 * WIDTH + 2))
-        total = np.maximum(lengths, 1)
-        # Equal pieces of a row count together, so memory follows the distinct ones.
-        cells, times = np.unique(row[known] * max(1, len(self.pieces)) + at[known], return_counts=True)
-        owner, piece = np.divmod(cells, max(1, len(self.pieces)))
-        starts = np.searchsorted(owner, np.arange(len(lengths)))
-        full = np.flatnonzero(np.diff(starts, append=len(owner)))
-        if len(full):
-            chosen = self.vectors[piece] * times[:, None]
-            out[full, :WIDTH] = np.add.reduceat(chosen, starts[full])
-            out[full, WIDTH:2 * WIDTH] = np.add.reduceat(chosen * self.vectors[piece], starts[full])
-            out[:, :2 * WIDTH] /= total[:, None]
-            # Texts that repeat themselves have few distinct pieces for their length.
-            out[:, -2] = np.diff(starts, append=len(owner)) / total
-        out[:, -1] = np.bincount(row[~known], minlength=len(lengths)) / total
-        return out
+        # Equal pieces of a row count together.
+        pieces, place = np.unique(hashes, return_inverse=True)
+        cells, times = np.unique(row * max(1, len(pieces)) + place, return_counts=True)
+        owner, piece = np.divmod(cells, max(1, len(pieces)))
+        for a in range(0, len(cells), STEP):
+            own, n = owner[a:a + STEP], times[a:a + STEP, None]
+            vectors, learned = self.of(pieces[piece[a:a + STEP]])
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            out[own[first]] += np.add.reduceat(np.hstack([
+                vectors * n, vectors ** 2 * n, np.ones_like(n), n * ~learned[:, None]]), first)
+        return out / np.maximum(lengths, 1)[:, None]
+
+    def of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The learned vector of each piece, or else its index vector, of length 1; which are learned."""
+        at = lookup(self.pieces, pieces)
+        learned = at >= 0
+        vectors = np.zeros((len(pieces), WIDTH))
+        places, signs = index_entries(pieces)
+        for i in range(NONZERO):
+            vectors[np.arange(len(pieces)), places[:, i]] += signs[:, i]
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+        vectors[learned] = self.vectors[at[learned]]
+        return vectors, learned
 
 
 def word_vectors(docs: DataFrame) -> WordVectors:

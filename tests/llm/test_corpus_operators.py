@@ -215,6 +215,17 @@ def test_classifier_separates_symbols_from_prose(make_docs):
     assert all(0 <= scores[k] <= 1 for k in (500, 501))
 
 
+def test_words_without_a_learned_vector_tell_texts_apart():
+    """Like texts of a small language: no word is frequent in the corpus, but they differ by label."""
+    vectors = quality_model.WordVectors(np.zeros(0, np.uint64), np.zeros((0, quality_model.WIDTH)))
+    rng = np.random.default_rng(1)
+    label = np.arange(600) % 2
+    words = quality_model.mix((rng.integers(0, 40, (600, 50)) + 30 * label[:, None]).astype(np.uint64).ravel())
+    x = vectors.features(words, np.arange(601) * 50)
+    scores = quality_model.train_network(x[:400], label[:400].astype(float)).scores(x[400:])
+    assert np.mean((scores > 0.5) == label[400:]) > 0.95
+
+
 def test_empty_tables_give_empty_results(make_docs):
     empty = make_docs([])
     assert sharding.shard_texts(empty, 4).isEmpty()
