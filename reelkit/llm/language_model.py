@@ -5,15 +5,16 @@ enough from those after its shorter suffix.  Each token is predicted by the long
 state.  A state keeps the next words seen often after it; the probability that this leaves
 goes to the next shorter state, and finally to word frequencies with one added to each count.
 
-States and their next words must make up ``MIN_SHARE`` of all tokens, so a level of the tree
-has at most 1 / ``MIN_SHARE`` of either, whatever the size of the corpus, and can be sent to all
-executors.  Counts cover the whole corpus.
+Every sequence with ``MIN_COUNT`` occurrences is in the tree, whatever the size of the corpus, so the tree
+is a partitioned table.  A document's score is a sum over the sequences in it: each adds what it
+changes in the score of its last word, and, as a state, what it leaves to shorter ones.  The most
+common sequences are looked up in a copy on all executors, and the others by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from reelkit.llm.common import read_corpus, stored
 from reelkit.llm.hashing import join, mix, signed, tokens
 
 DEPTH = 2
-MIN_SHARE = 1e-6
 MIN_COUNT = 3
+# Sequences that make up this share of all tokens are common: at most a million of each length.
+COMMON_SHARE = 1e-6
+# Size of a filter, in words of 64 bits.  A full one lets more rows through, but never loses any.
+FILTER_WORDS = 1 << 21
 DISCOUNT = 0.5
 # A state must shorten the code of its next words by so many nats for each of them.
 MIN_GAIN = 1.0
@@ -33,42 +37,35 @@ MIN_GAIN = 1.0
 END = mix(np.array([1], np.uint64))[0]
 
 
-@dataclass
-class Level:
-    """Word sequences of one length, sorted by hash: as predictions and as contexts."""
-
-    keys: np.ndarray      # hash of the sequence
-    counts: np.ndarray
-    scores: np.ndarray    # log10 probability of the last word after the others
-    reserve: np.ndarray   # as a context: log10 of what goes to the shorter context; nan: no state
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of each hash, or -1."""
-        if not len(self.keys):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at, -1)
-
-
 def with_end(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Add the end token to every row."""
     n = len(rows) - 1
     return np.insert(hashes, rows[1:], END), rows + np.arange(n + 1)
 
 
-def sequences(levels: list[Level], hashes: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """For each level, the index in it of the sequence that ends at each token, or -1."""
-    found = [levels[0].find(hashes)]
-    first = rows[:-1][rows[:-1] < rows[1:]]
-    for shorter, level in zip(levels, levels[1:]):
-        # A sequence is frequent only if it is so without its first and without its last word.
-        context = np.roll(found[-1], 1)
-        context[first] = -1
-        at = np.flatnonzero((context >= 0) & (found[0] >= 0))
-        index = np.full(len(hashes), -1)
-        index[at] = level.find(join(shorter.keys[context[at]], hashes[at]))
-        found.append(index)
-    return found
+def sequences(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the row and hash of every sequence, and the hashes without its last and first word."""
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    yield row, hashes, np.stack([hashes, hashes])
+    for _ in range(DEPTH):
+        near = row[1:] == row[:-1]
+        parts = np.stack([hashes[:-1][near], hashes[1:][near]])
+        row, hashes = row[1:][near], join(*parts)
+        yield row, hashes, parts
+
+
+def filter_of(table: DataFrame) -> np.ndarray:
+    """Bits by which ``passes`` knows every ``key`` of the table."""
+    words = table.groupBy(F.col("key").bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 58) AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_WORDS, np.uint64)
+    bits[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that are not in the filter's table."""
+    return (bits[keys & np.uint64(FILTER_WORDS - 1)] >> (keys >> np.uint64(58)) & np.uint64(1)) == 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -77,35 +74,35 @@ def count_words(docs: DataFrame) -> DataFrame:
         for keys, sums in gathered(
                 with_end(hashes, rows)[0][None, :] for batch in batches
                 for _, hashes, rows in tokens(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([signed(keys[0]), sums], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([signed(keys[0]), sums], names=["key", "n"])
 
-    return (docs.select("text").mapInArrow(count, "word BIGINT, n BIGINT")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select("text").mapInArrow(count, "key BIGINT, n BIGINT")
+            .groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def count_sequences(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Counts of the sequences one word longer than the last level's, where both parts are in it."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def count_sequences(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """key, context, suffix and n of the frequent sequences of a length; ``shorter`` has those one word shorter."""
+    shared = docs.sparkSession.sparkContext.broadcast(filter_of(shorter))
 
     def occurrences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        known = shared.value
         for _, hashes, rows in tokens(batch.column("text")):
-            hashes, rows = with_end(hashes, rows)
-            found = sequences(known, hashes, rows)
-            context = np.roll(found[-1], 1)
-            context[rows[:-1][rows[:-1] < rows[1:]]] = -1
-            # The sequence without its first word is the prediction that this one refines.
-            at = np.flatnonzero((context >= 0) & (found[-1] >= 0))
-            yield np.stack([known[-1].keys[context[at]], hashes[at], known[-1].keys[found[-1][at]]])
+            *_, (_, _, parts) = islice(sequences(*with_end(hashes, rows)), length)
+            # A sequence is frequent only if it is so without its first and without its last word.
+            yield parts[:, passes(shared.value, parts[0]) & passes(shared.value, parts[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sums in gathered(x for batch in batches for x in occurrences(batch)):
-            yield pa.RecordBatch.from_arrays([*map(signed, keys), sums],
-                                             names=["context", "word", "suffix", "n"])
+            yield pa.RecordBatch.from_arrays([*map(signed, keys), sums], names=["context", "suffix", "n"])
 
-    return (docs.select("text")
-            .mapInArrow(count, "context BIGINT, word BIGINT, suffix BIGINT, n BIGINT")
-            .groupBy("context", "word", "suffix").agg(F.sum("n").alias("n")))
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix")]
+            yield pa.RecordBatch.from_arrays([pa.array(signed(join(*parts))), *batch.columns],
+                                             names=["key", "context", "suffix", "n"])
+
+    return (docs.select("text").mapInArrow(count, "context BIGINT, suffix BIGINT, n BIGINT")
+            .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+            .mapInArrow(add_key, "key BIGINT, context BIGINT, suffix BIGINT, n BIGINT"))
 
 
 def gathered(parts: Iterator[np.ndarray], most: int = 2_000_000,
@@ -140,63 +137,47 @@ def _count(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[:, order[first]], np.add.reduceat(n[order], first)
 
 
-def fit(train: DataFrame) -> tuple[list[Level], DataFrame, int, int]:
-    """The levels of the tree, the table of all word counts, and the number of tokens and words."""
+def fit(train: DataFrame) -> tuple[DataFrame, int, int]:
+    """What each sequence adds to a score (key, n, base, gain, known), and the number of tokens and words.
+
+    ``base`` is for the score by word frequencies, up to a constant for each token; ``known`` is 1 for words.
+    """
     words = stored(count_words(train), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(MIN_COUNT, MIN_SHARE * total)
-    frequent = words.where(F.col("n") >= least).toArrow()
-    keys, counts = (frequent.column(c).to_numpy() for c in ("word", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    counts = counts[order]
-    levels = [Level(keys.view(np.uint64)[order], counts,
-                    np.log10((counts + 1) / (total + distinct + 1)), np.full(len(keys), np.nan))]
-    for _ in range(DEPTH):
-        longer = count_sequences(train, levels).where(F.col("n") >= least).toArrow()
-        levels.append(add_level(levels, *(longer.column(c).to_numpy()
-                                         for c in ("context", "word", "suffix", "n"))))
-    return levels, words, total, distinct
-
-
-def add_level(levels: list[Level], context, word, suffix, n) -> Level:
-    """Test the contexts of longer sequences, and score the next words of those that pass."""
-    parent = levels[-1]
-    at = parent.find(context.view(np.uint64))
-    shorter = parent.scores[parent.find(suffix.view(np.uint64))]
-    size = len(parent.keys)
-    kept = np.bincount(at, n, size)
-    kinds = np.bincount(at, minlength=size)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        reserve = (parent.counts - kept + DISCOUNT * kinds) / parent.counts
-        scores = np.log10((n - DISCOUNT) / parent.counts[at] + reserve[at] * 10 ** shorter)
-        gain = np.bincount(at, n * (scores - shorter) * np.log(10), size).astype(float)
-        gain += (parent.counts - kept) * np.log(np.maximum(reserve, 1e-12))
-        state = (kinds > 0) & (gain > MIN_GAIN * kinds)
-        parent.reserve = np.where(state, np.log10(reserve), np.nan)
-    scores = np.where(state[at], scores, shorter)
-    keys = join(context.view(np.uint64), word.view(np.uint64))
-    order = np.argsort(keys)
-    return Level(keys[order], n[order], scores[order], np.full(len(keys), np.nan))
-
-
-def score_tokens(levels: list[Level], hashes: np.ndarray, rows: np.ndarray,
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Base and model score of each token, where words outside the tree count 0; which are such."""
-    found = sequences(levels, hashes, rows)
-    rare = found[0] < 0
-    base = np.where(rare, 0.0, levels[0].scores[found[0]] if len(levels[0].keys) else 0.0)
-    score = base.copy()
-    first = rows[:-1][rows[:-1] < rows[1:]]
-    for shorter, level, context, index in zip(levels, levels[1:], found, found[1:]):
-        context = np.roll(context, 1)
-        context[first] = -1
-        at = np.flatnonzero(context >= 0)
-        reserve = shorter.reserve[context[at]]
-        at, reserve = at[~np.isnan(reserve)], reserve[~np.isnan(reserve)]
-        hit = index[at] >= 0
-        score[at[~hit]] += reserve[~hit]
-        score[at[hit]] = level.scores[index[at[hit]]]
-    return base, score, rare
+    values = words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"),
+                          F.lit(1).alias("known"))
+    level = words.where(F.col("n") >= MIN_COUNT).select(
+        "key", "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("score"))
+    for length in range(2, DEPTH + 2):
+        level, states = add_level(level, count_sequences(train, level, length))
+        for part in (level, states):
+            values = values.unionByName(part.select(
+                "key", "n", F.lit(0.0).alias("base"), "gain", F.lit(0).alias("known")))
+    return stored(values.groupBy("key").agg(F.max("n").alias("n"), *[
+        F.sum(c).alias(c) for c in ("base", "gain", "known")]), "tree"), total, distinct
+
+
+def add_level(shorter: DataFrame, longer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Score the last words of ``longer`` sequences, and find the contexts that are states.
+
+    ``gain`` is what a sequence adds to the score of its last word, and a state to that of any next word.
+    """
+    rows = stored(longer.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
+                  .join(shorter.select(F.col("key").alias("suffix"), F.col("score").alias("before")), "suffix"),
+                  "sequences")
+    contexts = rows.groupBy("context", "times").agg(F.sum("n").alias("kept"), F.count("*").alias("kinds")).select(
+        "context", "kinds", (F.col("times") - F.col("kept")).alias("left"),
+        ((F.col("times") - F.col("kept") + DISCOUNT * F.col("kinds")) / F.col("times")).alias("reserve"))
+    after = F.log10((F.col("n") - DISCOUNT) / F.col("times") + F.col("reserve") * F.pow(F.lit(10.0), "before"))
+    rows = rows.join(contexts, "context").withColumn("after", after)
+    states = stored(rows.groupBy("context", "times", "kinds", "left", "reserve").agg(
+        F.sum(F.col("n") * (F.col("after") - F.col("before"))).alias("shorter")).where(
+        F.col("shorter") * float(np.log(10)) + F.col("left") * F.log("reserve") > MIN_GAIN * F.col("kinds")).select(
+        F.col("context").alias("key"), F.col("times").alias("n"), F.log10("reserve").alias("gain")), "states")
+    scored = rows.join(states.select(F.col("key").alias("context"), "gain"), "context", "left")
+    return stored(scored.select(
+        "key", "n", F.when(F.col("gain").isNull(), F.col("before")).otherwise(F.col("after")).alias("score"),
+        F.coalesce(F.col("after") - F.col("before") - F.col("gain"), F.lit(0.0)).alias("gain")), "level"), states
 
 
 def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -206,39 +187,47 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id") -> D
     score (log10 probabilities by word frequencies alone and by the tree).  Null
     texts are like empty ones: only the end token.
     """
-    levels, words, total, distinct = fit(train)
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    tree, total, distinct = fit(train)
+    common = F.col("n") >= COMMON_SHARE * total
+    top = tree.where(common).toArrow()
+    keys = top.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    sums = np.stack([top.column(c).to_numpy()[order] for c in ("base", "gain", "known")])
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], sums, filter_of(tree.where(~common))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, values, others = shared.value
         for batch in batches:
-            for row, hashes, rows in tokens(batch.column("text")):
+            for first, hashes, rows in tokens(batch.column("text")):
                 hashes, rows = with_end(hashes, rows)
-                base, model, rare = score_tokens(known, hashes, rows)
-                starts = rows[:-1]
-                before = np.concatenate([[0], np.cumsum(rare)])[rows].astype(np.int32)
+                size = len(rows) - 1
+                result, rest = np.zeros((3, size)), []
+                for row, found, _ in sequences(hashes, rows):
+                    at = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
+                    hit = known[at] == found if len(known) else np.zeros(len(found), bool)
+                    for i in range(3):
+                        result[i] += np.bincount(row[hit], values[i, at[hit]], size)
+                    other = ~hit & passes(others, found)
+                    rest.append((row[other], found[other]))
+                row, found = map(np.concatenate, zip(*rest))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(key).slice(row, len(starts)), pa.array(np.diff(rows)),
-                    pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(model, starts)),
-                    pa.ListArray.from_arrays(before, signed(hashes[rare]))],
-                    names=[key, "n_tokens", "base", "model", "rare"])
+                    batch.column(key).slice(first, size), pa.array(np.diff(rows)), *map(pa.array, result),
+                    pa.ListArray.from_arrays(ends, signed(found[np.argsort(row, kind="stable")]))],
+                    names=[key, "n_tokens", "base", "gain", "known", "rest"])
 
     kind = docs.schema[key].dataType.simpleString()
     partial = stored(docs.select(key, "text").mapInArrow(
-        score, f"`{key}` {kind}, n_tokens BIGINT, base DOUBLE, model DOUBLE, rare ARRAY<BIGINT>"),
+        score, f"`{key}` {kind}, n_tokens BIGINT, base DOUBLE, gain DOUBLE, known DOUBLE, rest ARRAY<BIGINT>"),
         "partial-scores")
-    # Words outside the tree get their exact frequencies by a join.
-    rare = (partial.select(key, F.explode("rare").alias("word")).groupBy(key, "word")
-            .agg(F.count("*").alias("times")).join(words, "word", "left")
-            .groupBy(key).agg(
-                F.sum(F.col("times") * F.log10(
-                    (F.coalesce("n", F.lit(0)) + 1) / (total + distinct + 1))).alias("rest"),
-                F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unknown")))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return partial.join(rare, key, "left").select(
-        key, "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("model") + rest).alias("score"))
+    rest = (partial.select(F.col(key).alias("row"), F.explode("rest").alias("key"))
+            .join(tree.where(~common).select("key", "base", "gain", "known"), "key")
+            .groupBy("row").agg(*[F.sum(c).alias(f"rest_{c}") for c in ("base", "gain", "known")]))
+    base, gain, seen = (F.col(c) + F.coalesce(f"rest_{c}", F.lit(0)) for c in ("base", "gain", "known"))
+    base = base - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    return partial.join(rest, F.col(key) == F.col("row"), "left").select(
+        key, "n_tokens", seen.cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + gain).alias("score"))
 
 
 def held_out(key: Column) -> Column:

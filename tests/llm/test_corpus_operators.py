@@ -132,6 +132,14 @@ def test_model_predicts_what_it_has_seen(make_docs):
     assert rows[0]["score"] > rows[0]["base_score"] + 10
 
 
+def test_rare_sequences_count_in_a_large_corpus(spark, make_docs):
+    """Eight copies of a text among twelve million other words."""
+    docs = make_docs([(i, prose(1, 40)) for i in range(8)], "doc_id BIGINT, text STRING")
+    filler = spark.range(100, 112).selectExpr("id AS doc_id", "repeat('a ', 1000000) AS text")
+    row = language_model.score_documents(docs, docs.union(filler)).first()
+    assert row["n_known"] == 41 and row["score"] > row["base_score"] + 100
+
+
 def test_line_runs_stay_once(make_docs):
     passage = "\n".join(prose(i, 20) for i in range(3))
     docs = make_docs([(1, "start one\n" + passage), (2, passage + "\nend two"), (3, None), (4, "start one")],
