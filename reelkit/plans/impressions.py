@@ -11,10 +11,12 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.clean import trim_lower
-from ..functions.time import TRAIN_TEST_BOUNDARY, utc_date, utc_ts
+from ..functions.clean import trim_lower, valid_watch_seconds
+from ..functions.time import MICROS_PER_DAY, TRAIN_TEST_BOUNDARY, utc_date, utc_ts
+from ..operators.dedup import PLAY_TIE_ORDER, distinct_plays
 from ..operators.metrics import confusion, precision_recall_f1, roc_auc
 from ..operators.quantiles import exact_quantiles
+from ..operators.timeline import change, totals_before
 from ..sources.tables import read_table
 
 INDEXED_FEATURES = ["slot", "device", "os"]
@@ -42,6 +44,75 @@ FROM impressions WHERE member_id IS NOT NULL GROUP BY ALL
 """
 
 
+def impression_history_features(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """What was known of the member and the ad just before each impression.
+
+    A row counts from the instant at which it is known until it is ``days`` old.  So an impression
+    changes its member's totals when it is shown and once more when it leaves the week; a play
+    does so when it has both started and been received.  The features are the totals just before
+    ``shown_at``, read off one sorted timeline per member and one per ad, and later rows cannot touch them.
+    """
+    shown = distinct_impressions(spark, data_dir, ["shown_at", "member_id", "ad_id", "clicked"]).withColumn(
+        "at", F.unix_micros("shown_at"))
+    week = days * MICROS_PER_DAY
+    clicked = F.coalesce((F.col("clicked") == 1).cast("bigint"), F.lit(0))
+
+    ad_changes = shown.where(F.col("clicked").isNotNull()).select(
+        "ad_id", "at", F.lit(1).alias("ad_labelled"), clicked.alias("ad_clicks"))
+    shown = totals_before(shown, ad_changes, "ad_id", "at", ["ad_labelled", "ad_clicks"])
+
+    plays = distinct_plays(read_table(spark, data_dir, "plays"), PLAY_TIE_ORDER).where(
+        F.col("member_id").isNotNull() & valid_watch_seconds())
+    start, seconds = F.unix_micros("started_at"), F.col("watch_seconds")
+    known = F.greatest(start, F.unix_micros("received_at"))
+    watched = plays.where(known < start + week).select("member_id", F.explode(F.array(
+        change(known, impressions=0, clicks=0, seconds=seconds),
+        change(start + week, impressions=0, clicks=0, seconds=-seconds))).alias("e"))
+    members = shown.where(F.col("member_id").isNotNull())
+    seen = members.select("member_id", F.explode(F.array(
+        change(F.col("at"), impressions=1, clicks=clicked, seconds=0),
+        change(F.col("at") + week, impressions=-1, clicks=-clicked, seconds=0))).alias("e"))
+    totals = ["impressions", "clicks", "seconds"]
+    known_members = totals_before(members, seen.unionByName(watched).select("member_id", "e.*"),
+                                  "member_id", "at", totals)
+    return known_members.unionByName(shown.where(F.col("member_id").isNull()), allowMissingColumns=True).select(
+        "imp_id", "shown_at", F.col("impressions").alias("member_impressions_7d"),
+        F.col("clicks").alias("member_clicks_7d"), F.col("seconds").alias("member_watch_seconds_7d"),
+        F.when(F.col("ad_labelled") > 0, F.col("ad_clicks") / F.col("ad_labelled")).alias("ad_ctr_before"),
+        "clicked")
+
+
+IMPRESSION_HISTORY_FEATURES_SQL = """
+WITH i AS (SELECT DISTINCT imp_id, shown_at, member_id, ad_id, clicked FROM impressions),
+p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY play_id ORDER BY received_at, started_at NULLS FIRST, watch_seconds NULLS FIRST,
+        member_id NULLS FIRST, movie_id NULLS FIRST) AS rn FROM plays)
+  WHERE rn = 1 AND watch_seconds BETWEEN 0 AND 86400
+), own AS (
+  SELECT i.imp_id, COUNT(h.imp_id) AS n, COUNT(*) FILTER (h.clicked = 1) AS c
+  FROM i LEFT JOIN i h ON h.member_id = i.member_id AND h.shown_at < i.shown_at
+    AND h.shown_at >= i.shown_at - INTERVAL 168 HOUR
+  GROUP BY i.imp_id
+), watched AS (
+  SELECT i.imp_id, COALESCE(SUM(p.watch_seconds), 0) AS s
+  FROM i LEFT JOIN p ON p.member_id = i.member_id AND p.started_at < i.shown_at
+    AND p.started_at >= i.shown_at - INTERVAL 168 HOUR AND p.received_at < i.shown_at
+  GROUP BY i.imp_id
+), ads AS (
+  SELECT imp_id, SUM((clicked = 1)::INT) OVER w / NULLIF(COUNT(clicked) OVER w, 0) AS ctr
+  FROM i WINDOW w AS (PARTITION BY ad_id ORDER BY shown_at
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT imp_id, shown_at, CASE WHEN member_id IS NOT NULL THEN n END AS member_impressions_7d,
+       CASE WHEN member_id IS NOT NULL THEN c END AS member_clicks_7d,
+       CASE WHEN member_id IS NOT NULL THEN s::BIGINT END AS member_watch_seconds_7d,
+       ctr AS ad_ctr_before, clicked
+FROM i JOIN own USING (imp_id) JOIN watched USING (imp_id) JOIN ads USING (imp_id)
+"""
+
+
 def is_training_impression():
     return F.col("shown_at") < utc_ts(TRAIN_TEST_BOUNDARY)
 

@@ -34,6 +34,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def latest_version(spark: SparkSession, root: str, below: int | None = None, marker: str = "_SUCCESS") -> int:
+    """Highest ``N`` with a finished folder ``root/v=N`` (0 when none), optionally only below a limit.
+
+    A version is finished once ``marker`` is in it, which the job that writes it adds last.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    versions = sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+    return next((v for v in versions if (below is None or v < below)
+                 and fs.exists(hadoop.Path(f"{root}/v={v}/{marker}"))), 0)
+
+
 def read_written(spark: SparkSession, path: str, schema: str | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`write_table`."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same
-from reelkit.plans import activity, catalog, features, impressions, ingest, profiling, regression
+from reelkit.plans import (accounts, activity, catalog, erasure, features, impressions, ingest, profiling,
+                           regression)
 
 CASES = [
     (regression.spend_regression_by_plan, regression.SPEND_REGRESSION_BY_PLAN_SQL),
@@ -33,6 +34,9 @@ CASES = [
     (catalog.title_completion_rate, catalog.TITLE_COMPLETION_RATE_SQL),
     (impressions.ad_frequency_capping_report, impressions.AD_FREQUENCY_CAPPING_REPORT_SQL),
     (profiling.profile_numeric_columns, profiling.PROFILE_NUMERIC_COLUMNS_SQL),
+    (accounts.concurrent_streams_per_member, accounts.CONCURRENT_STREAMS_PER_MEMBER_SQL),
+    (impressions.impression_history_features, impressions.IMPRESSION_HISTORY_FEATURES_SQL),
+    (erasure.erase_deleted_members, erasure.ERASE_DELETED_MEMBERS_SQL),
 ]
 
 
