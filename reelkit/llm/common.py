@@ -15,6 +15,8 @@ from reelkit.sources.tables import table_path
 # A word is a run of characters other than blank, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -29,6 +31,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, folder)
 
 
+class Workspace:
+    """A new folder in shared storage for the large intermediate tables of one operator.
+
+    The shuffle files behind a table are deleted as soon as it is written, not some time later, and the tables
+    with ``clear``, after which no frame may depend on them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/reelkit/llm/{uuid.uuid4().hex}"
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return materialize(df, f"{self.folder}/{name}")
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+
+    def clear(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def unused(df: DataFrame, *stems: str) -> list[str]:
     """Column names made from ``stems`` that do not clash with a column of ``df``."""
     taken = {c.lower() for c in df.columns}

@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.common import read_corpus, stored
+from reelkit.llm import packing
+from reelkit.llm.common import Workspace, read_corpus
 from reelkit.llm.hashing import join, mix, signed, tokens
 
 DEPTH = 2
 MIN_COUNT = 3
-# Sequences that make up this share of all tokens are common: at most a million of each length.
-COMMON_SHARE = 1e-6
+# Sequences that make up this share of all tokens are common: at most two million of each length.
+COMMON_SHARE = 5e-7
 # Size of a filter, in words of 64 bits.  A full one lets more rows through, but never loses any.
 FILTER_WORDS = 1 << 21
 DISCOUNT = 0.5
@@ -55,9 +56,10 @@ def sequences(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def filter_of(table: DataFrame) -> np.ndarray:
-    """Bits by which ``passes`` knows every ``key`` of the table."""
+    """Two bits for every ``key`` of the table, by which ``passes`` knows it."""
     words = table.groupBy(F.col("key").bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 58) AS INT)))").alias("bits")).toArrow()
+        F.expr("""bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 58) AS INT))
+                         | shiftleft(1L, cast(shiftrightunsigned(key, 52) & 63 AS INT)))""").alias("bits")).toArrow()
     bits = np.zeros(FILTER_WORDS, np.uint64)
     bits[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return bits
@@ -65,7 +67,8 @@ def filter_of(table: DataFrame) -> np.ndarray:
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that are not in the filter's table."""
-    return (bits[keys & np.uint64(FILTER_WORDS - 1)] >> (keys >> np.uint64(58)) & np.uint64(1)) == 1
+    word = bits[keys & np.uint64(FILTER_WORDS - 1)]
+    return (word >> (keys >> np.uint64(58)) & word >> (keys >> np.uint64(52) & np.uint64(63)) & np.uint64(1)) == 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -90,22 +93,23 @@ def count_sequences(docs: DataFrame, shorter: DataFrame, length: int) -> DataFra
             # A sequence is frequent only if it is so without its first and without its last word.
             yield parts[:, passes(shared.value, parts[0]) & passes(shared.value, parts[1])]
 
+    parts = packing.part_count(docs.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sums in gathered(x for batch in batches for x in occurrences(batch)):
-            yield pa.RecordBatch.from_arrays([*map(signed, keys), sums], names=["context", "suffix", "n"])
+            yield packing.dealt(packing.part_of(join(*keys), parts), *keys, sums)
 
-    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix")]
-            yield pa.RecordBatch.from_arrays([pa.array(signed(join(*parts))), *batch.columns],
-                                             names=["key", "context", "suffix", "n"])
+    def add_up(part: pa.Table) -> pa.Table:
+        context, suffix, n = packing.gathered(part, np.uint64, np.uint64, np.int64)
+        keys, n = _count(np.stack([context, suffix]), n)
+        keys, n = keys[:, n >= MIN_COUNT], n[n >= MIN_COUNT]
+        return pa.table([signed(join(*keys)), *map(signed, keys), n], names=["key", "context", "suffix", "n"])
 
-    return (docs.select("text").mapInArrow(count, "context BIGINT, suffix BIGINT, n BIGINT")
-            .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-            .mapInArrow(add_key, "key BIGINT, context BIGINT, suffix BIGINT, n BIGINT"))
+    return (docs.select("text").mapInArrow(count, packing.schema(3)).groupBy("part")
+            .applyInArrow(add_up, "key BIGINT, context BIGINT, suffix BIGINT, n BIGINT"))
 
 
-def gathered(parts: Iterator[np.ndarray], most: int = 2_000_000,
+def gathered(parts: Iterator[np.ndarray], most: int = 1 << 20,
              ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count equal columns of the arrays, giving out sums whenever ``most`` columns are held."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -137,57 +141,100 @@ def _count(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[:, order[first]], np.add.reduceat(n[order], first)
 
 
-def fit(train: DataFrame) -> tuple[DataFrame, int, int]:
+def fit(train: DataFrame, kept: Workspace) -> tuple[DataFrame, int, int]:
     """What each sequence adds to a score (key, n, base, gain, known), and the number of tokens and words.
 
     ``base`` is for the score by word frequencies, up to a constant for each token; ``known`` is 1 for words.
     """
-    words = stored(count_words(train), "word-counts")
+    space = Workspace(train.sparkSession)
+    words = space.stored(count_words(train), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     values = words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"),
                           F.lit(1).alias("known"))
     level = words.where(F.col("n") >= MIN_COUNT).select(
         "key", "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("score"))
     for length in range(2, DEPTH + 2):
-        level, states = add_level(level, count_sequences(train, level, length))
+        level, states = add_level(level, count_sequences(train, level, length), length, space)
         for part in (level, states):
             values = values.unionByName(part.select(
                 "key", "n", F.lit(0.0).alias("base"), "gain", F.lit(0).alias("known")))
-    return stored(values.groupBy("key").agg(F.max("n").alias("n"), *[
-        F.sum(c).alias(c) for c in ("base", "gain", "known")]), "tree"), total, distinct
+    values = values.where("known = 1 OR gain <> 0")
+    tree = kept.stored(values.groupBy("key").agg(F.max("n").alias("n"), *[
+        F.sum(c).alias(c) for c in ("base", "gain", "known")]), "tree")
+    space.clear()
+    return tree, total, distinct
 
 
-def add_level(shorter: DataFrame, longer: DataFrame) -> tuple[DataFrame, DataFrame]:
+def add_level(shorter: DataFrame, longer: DataFrame, length: int, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """Score the last words of ``longer`` sequences, and find the contexts that are states.
 
     ``gain`` is what a sequence adds to the score of its last word, and a state to that of any next word.
     """
-    rows = stored(longer.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
-                  .join(shorter.select(F.col("key").alias("suffix"), F.col("score").alias("before")), "suffix"),
-                  "sequences")
+    rows = space.stored(longer.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("times")), "context")
+                        .join(shorter.select(F.col("key").alias("suffix"), F.col("score").alias("before")), "suffix"),
+                        f"sequences-{length}")
     contexts = rows.groupBy("context", "times").agg(F.sum("n").alias("kept"), F.count("*").alias("kinds")).select(
         "context", "kinds", (F.col("times") - F.col("kept")).alias("left"),
         ((F.col("times") - F.col("kept") + DISCOUNT * F.col("kinds")) / F.col("times")).alias("reserve"))
     after = F.log10((F.col("n") - DISCOUNT) / F.col("times") + F.col("reserve") * F.pow(F.lit(10.0), "before"))
     rows = rows.join(contexts, "context").withColumn("after", after)
-    states = stored(rows.groupBy("context", "times", "kinds", "left", "reserve").agg(
+    states = space.stored(rows.groupBy("context", "times", "kinds", "left", "reserve").agg(
         F.sum(F.col("n") * (F.col("after") - F.col("before"))).alias("shorter")).where(
         F.col("shorter") * float(np.log(10)) + F.col("left") * F.log("reserve") > MIN_GAIN * F.col("kinds")).select(
-        F.col("context").alias("key"), F.col("times").alias("n"), F.log10("reserve").alias("gain")), "states")
+        F.col("context").alias("key"), F.col("times").alias("n"), F.log10("reserve").alias("gain")), f"states-{length}")
     scored = rows.join(states.select(F.col("key").alias("context"), "gain"), "context", "left")
-    return stored(scored.select(
+    return space.stored(scored.select(
         "key", "n", F.when(F.col("gain").isNull(), F.col("before")).otherwise(F.col("after")).alias("score"),
-        F.coalesce(F.col("after") - F.col("before") - F.col("gain"), F.lit(0.0)).alias("gain")), "level"), states
+        F.coalesce(F.col("after") - F.col("before") - F.col("gain"), F.lit(0.0)).alias("gain")), f"level-{length}"), states
+
+
+def looked_up(requests: DataFrame, tree: DataFrame) -> DataFrame:
+    """Sums of the tree's values over the ``rest`` (keys) of each ``row``, where any is in the tree."""
+    parts = packing.part_count(tree.sparkSession)
+    names = ("base", "gain", "known")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("rest").flatten().to_numpy().view(np.uint64)
+            rows = np.repeat(batch.column("row").to_numpy(), np.diff(batch.column("rest").offsets.to_numpy()))
+            order = np.argsort(keys)
+            keys, rows = keys[order], rows[order]
+            yield packing.dealt(packing.part_of(keys, parts), keys, rows)
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        keys, rows = packing.gathered(asked, np.uint64, np.int64)
+        known = part.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        at = np.searchsorted(known[order], keys)
+        hit = at < len(known)
+        hit[hit] = known[order[at[hit]]] == keys[hit]
+        rows, index = np.unique(rows[hit], return_inverse=True)
+        sums = [np.bincount(index, part.column(c).to_numpy()[order[at[hit]]], len(rows)) for c in names]
+        # Back to where the rows came from.
+        return pa.Table.from_batches([packing.dealt(rows >> 33, rows, *sums)])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        rows, *sums = packing.gathered(part, np.int64, *[np.float64] * len(names))
+        rows, index = np.unique(rows, return_inverse=True)
+        return pa.table([rows, *[np.bincount(index, x, len(rows)) for x in sums]],
+                        names=["row", *[f"rest_{c}" for c in names]])
+
+    tree = tree.select(packing.part_of_column("key", parts).alias("part"), "key",
+                       *[F.col(c).cast("double").alias(c) for c in names])
+    return (requests.mapInArrow(ask, packing.schema(2)).groupBy("part").cogroup(tree.groupBy("part"))
+            .applyInArrow(answer, packing.schema(4)).groupBy("part")
+            .applyInArrow(add_up, "row BIGINT, " + ", ".join(f"rest_{c} DOUBLE" for c in names)))
 
 
 def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Score every row of ``docs`` (text and ``key``, not null and without repeats) by a tree over ``train``.
+    """Score every row of ``docs`` (text and ``key``) by a tree over ``train``.
 
-    Returns the key, n_tokens, n_known (tokens seen in training), train_tokens, base_score and
+    Rows without a key and rows that repeat one are scored each on their own.  Returns the key, n_tokens, n_known (tokens seen in training), train_tokens, base_score and
     score (log10 probabilities by word frequencies alone and by the tree).  Null
     texts are like empty ones: only the end token.
     """
-    tree, total, distinct = fit(train)
+    space = Workspace(docs.sparkSession)
+    tree, total, distinct = fit(train, space)
     common = F.col("n") >= COMMON_SHARE * total
     top = tree.where(common).toArrow()
     keys = top.column("key").to_numpy().view(np.uint64)
@@ -217,15 +264,13 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id") -> D
                     names=[key, "n_tokens", "base", "gain", "known", "rest"])
 
     kind = docs.schema[key].dataType.simpleString()
-    partial = stored(docs.select(key, "text").mapInArrow(
-        score, f"`{key}` {kind}, n_tokens BIGINT, base DOUBLE, gain DOUBLE, known DOUBLE, rest ARRAY<BIGINT>"),
-        "partial-scores")
-    rest = (partial.select(F.col(key).alias("row"), F.explode("rest").alias("key"))
-            .join(tree.where(~common).select("key", "base", "gain", "known"), "key")
-            .groupBy("row").agg(*[F.sum(c).alias(f"rest_{c}") for c in ("base", "gain", "known")]))
+    scores = space.stored(docs.select(key, "text").mapInArrow(
+        score, f"`{key}` {kind}, n_tokens BIGINT, base DOUBLE, gain DOUBLE, known DOUBLE, rest ARRAY<BIGINT>")
+        .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    rest = looked_up(scores.select("row", "rest"), tree.where(~common))
     base, gain, seen = (F.col(c) + F.coalesce(f"rest_{c}", F.lit(0)) for c in ("base", "gain", "known"))
     base = base - F.col("n_tokens") * float(np.log10(total + distinct + 1))
-    return partial.join(rest, F.col(key) == F.col("row"), "left").select(
+    return scores.join(rest, "row", "left").select(
         key, "n_tokens", seen.cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"), (base + gain).alias("score"))
 
