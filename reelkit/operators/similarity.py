@@ -70,7 +70,7 @@ def _uniform(*cols: F.Column) -> F.Column:
     return F.xxhash64(*cols).bitwiseAND(F.lit(mask)).cast("double") / float(1 << 53)
 
 
-def sampled_candidates(ratings: DataFrame, candidates: int = 30, title_budget: int = 200,
+def sampled_candidates(ratings: DataFrame, candidates: int = 30, title_budget: int = 1000,
                        member_budget: int = 50, seed: int = 29) -> DataFrame:
     """Likely most similar titles per title, from a sampled self-join.
 

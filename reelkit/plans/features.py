@@ -29,13 +29,13 @@ def member_features_at(spark: SparkSession, data_dir: str,
                        cutoff: str = TRAIN_TEST_BOUNDARY) -> DataFrame:
     """One feature row per member from activity strictly before ``cutoff`` (UTC).
 
-    The bound on plays applies after their re-deliveries are dropped, so later rows
-    can never change the result.
+    Later rows are dropped first, before the copies of a play are compared, so they can never change the
+    result: a play counts even if its earliest copy claims to start after the cutoff.
     """
     members = read_table(spark, data_dir, "members").select("member_id")
     cut = utc_ts(cutoff)
-    plays = valid_plays(read_table(spark, data_dir, "plays"), ["member_id", "movie_id"],
-                        end=cutoff, members_only=True)
+    earlier = read_table(spark, data_dir, "plays").where(F.col("started_at") < cut)
+    plays = valid_plays(earlier, ["member_id", "movie_id"], members_only=True)
     play_feats = plays.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n_plays"),
         F.sum("watch_seconds").cast("bigint").alias("watch_seconds_total"),
@@ -74,12 +74,13 @@ WITH first_copy AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY play_id ORDER BY received_at, started_at NULLS FIRST, watch_seconds NULLS FIRST,
-        member_id NULLS FIRST, movie_id NULLS FIRST, device NULLS FIRST) AS rn FROM plays)
+        member_id NULLS FIRST, movie_id NULLS FIRST, device NULLS FIRST) AS rn FROM plays
+    WHERE started_at < TIMESTAMPTZ '2026-06-01 00:00:00+00')
   WHERE rn = 1
 ), valid AS (
   SELECT * FROM first_copy
   WHERE member_id IS NOT NULL AND started_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
-    AND started_at <= received_at AND started_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+    AND started_at <= received_at
     AND watch_seconds BETWEEN 0 AND 86400
 ), p AS (
   SELECT member_id, COUNT(*) AS n_plays, SUM(watch_seconds)::BIGINT AS watch_seconds_total,

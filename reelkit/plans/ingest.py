@@ -17,6 +17,7 @@ from ..functions.text import clean_text
 from ..functions.time import ACTIVITY_START, utc_date, utc_ts
 from ..operators.dedup import PLAY_TIE_ORDER, first_by
 from ..session import work_dir
+from ..sources.buckets import BucketTable, by_key
 from ..sources.sinks import read_written, write_table
 from ..sources.tables import read_table
 
@@ -200,41 +201,16 @@ def merge_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
     return first_by(both, ["member_id", "movie_id"], ["rated_at", "rating"], latest=True)
 
 
-def _latest_version(spark: SparkSession, root: str) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return 0
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions, default=0)
-
-
 def merge_into_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned current-ratings table at ``root``.
-
-    Each merge writes a new complete version folder (``v=N``) and only then
-    becomes visible (the folder's success marker), so a failed or repeated
-    merge never leaves a half-written table behind.
-    """
-    version = _latest_version(spark, root)
-    if version:
-        current = spark.read.schema(CURRENT_RATINGS_SCHEMA).parquet(f"{root}/v={version}")
-    else:
-        current = spark.createDataFrame([], CURRENT_RATINGS_SCHEMA)
-    merged = merge_ratings(current, batch)
-    write_table(merged, f"{root}/v={version + 1}")
-    return spark.read.schema(CURRENT_RATINGS_SCHEMA).parquet(f"{root}/v={version + 1}")
+    """Merge ``batch`` into the current-ratings table at ``root``, rewriting only the buckets of its members."""
+    table = BucketTable(spark, root, CURRENT_RATINGS_SCHEMA, by_key("member_id"))
+    table.merge(batch, merge_ratings)
+    return table.read()
 
 
 def merge_ratings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ratings table into the current-ratings table of this dataset."""
-    root = work_dir(spark, data_dir, "tables", "ratings_current")
+    root = work_dir(spark, data_dir, "tables", "ratings_current_buckets")
     return merge_into_table(spark, root, read_table(spark, data_dir, "ratings"))
 
 

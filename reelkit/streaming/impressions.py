@@ -10,8 +10,9 @@ from ..plans.click_model import (IMPRESSION_COLUMNS, load_click_model, member_at
                                 score_impressions)
 from ..plans.ingest import CURRENT_RATINGS_SCHEMA, merge_ratings
 from ..session import work_dir
+from ..sources.buckets import BucketTable, by_day, by_key
 from ..sources.tables import stream_table
-from .sinks import STATE_LAYOUT, StreamJob, append_handler, run_stream, versioned_handler
+from .sinks import STATE_LAYOUT, StreamJob, append_handler, merging_handler, run_stream
 
 FIRST_IMPRESSION = ("imp_id", "shown_at")
 
@@ -25,24 +26,27 @@ def stream_ctr_by_slot_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly impressions, labelled impressions, clicks and CTR per ad slot.
 
     Each impression counts once (its first delivery).  Per micro-batch the
-    counts per (slot, hour of shown_at) are added into a versioned table.
+    counts per (slot, hour of shown_at) are added into a table with a bucket per day.
     """
     imp = _impressions(spark, data_dir, ["shown_at", "slot", "clicked"])
     root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "ctr_by_slot_hourly")
     schema = ("slot STRING, window_start TIMESTAMP, n_impressions BIGINT, n_labelled BIGINT, "
               "n_clicks BIGINT")
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        part = (batch.withColumn("window_start", F.window("shown_at", "1 hour").getField("start"))
+    def summarize(batch: DataFrame) -> DataFrame:
+        return (batch.withColumn("window_start", F.window("shown_at", "1 hour").getField("start"))
                 .groupBy("slot", "window_start")
                 .agg(F.count(F.lit(1)).alias("n_impressions"),
                      F.count("clicked").alias("n_labelled"),
                      F.count(F.when(F.col("clicked") == 1, 1)).alias("n_clicks")))
+
+    def merge(current: DataFrame, part: DataFrame) -> DataFrame:
         return (current.unionByName(part).groupBy("slot", "window_start")
                 .agg(*[F.sum(c).cast("bigint").alias(c)
                        for c in ("n_impressions", "n_labelled", "n_clicks")]))
 
-    handle, read = versioned_handler(spark, root, schema, merge)
+    handle, read = merging_handler(
+        BucketTable(spark, root, schema, by_day("window_start")), merge, summarize)
     table = run_stream(StreamJob(imp, root, handle, read), FIRST_IMPRESSION)
     return table.withColumn("ctr", F.when(F.col("n_labelled") > 0,
                                           F.col("n_clicks") / F.col("n_labelled")))
@@ -64,8 +68,9 @@ def stream_score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every micro-batch of rating events into the versioned current-ratings table."""
+    """Merge every micro-batch of rating events into the current-ratings table."""
     ratings = stream_table(spark, data_dir, "ratings")
     root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, "ratings_upsert")
-    handle, read = versioned_handler(spark, root, CURRENT_RATINGS_SCHEMA, merge_ratings)
+    handle, read = merging_handler(
+        BucketTable(spark, root, CURRENT_RATINGS_SCHEMA, by_key("member_id")), merge_ratings)
     return run_stream(StreamJob(ratings, root, handle, read))

@@ -3,7 +3,7 @@ counts, running member totals and viewing sessions.
 
 Every job reads the play table as a file stream with its fixed schema, keeps
 each play_id's first arrival, checkpoints its progress and state under the
-dataset's work folder, and writes to an append-only (or batch-versioned)
+dataset's work folder, and writes to an append-only (or merged)
 sink.  Running a job again resumes from its checkpoint: already processed
 input is neither lost nor counted twice.  ``available_now`` runs process all
 input present and stop, which is how the jobs run as scheduled batches; a
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ..functions.clean import trim_lower
 from ..operators.dedup import PLAY_TIE_ORDER
 from ..session import work_dir
+from ..sources.buckets import BucketTable, by_day, by_key
 from ..sources.tables import stream_table
-from .sinks import STATE_LAYOUT, StreamJob, append_handler, run_stream, versioned_handler
+from .sinks import STATE_LAYOUT, StreamJob, append_handler, merging_handler, run_stream
 
 PLAY_COLUMNS = ["play_id", "member_id", "movie_id", "started_at", "received_at",
                 "watch_seconds", "device"]
@@ -31,7 +32,9 @@ FIRST_PLAY = ("play_id", "received_at")
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "plays").select(*PLAY_COLUMNS)
+    """The play stream with clean devices, so that ties between copies are decided by what is written."""
+    return stream_table(spark, data_dir, "plays").select(*PLAY_COLUMNS).withColumn(
+        "device", trim_lower("device"))
 
 
 def _run_append(spark: SparkSession, data_dir: str, name: str, schema,
@@ -42,10 +45,10 @@ def _run_append(spark: SparkSession, data_dir: str, name: str, schema,
                       tie_order=PLAY_TIE_ORDER)
 
 
-def _run_versioned(spark: SparkSession, data_dir: str, name: str, schema: str, merge
-                   ) -> DataFrame:
+def _run_merging(spark: SparkSession, data_dir: str, name: str, schema: str, merge, summarize) -> DataFrame:
+    """Merge the stream into a table of one or more rows for each member."""
     root = work_dir(spark, data_dir, "streams", STATE_LAYOUT, name)
-    handle, read = versioned_handler(spark, root, schema, merge)
+    handle, read = merging_handler(BucketTable(spark, root, schema, by_key("member_id")), merge, summarize)
     return run_stream(StreamJob(_plays(spark, data_dir), root, handle, read), FIRST_PLAY,
                       tie_order=PLAY_TIE_ORDER)
 
@@ -66,8 +69,7 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every play once (its earliest copy) to the clean play sink."""
     schema = ("play_id BIGINT, member_id BIGINT, movie_id BIGINT, started_at TIMESTAMP, "
               "received_at TIMESTAMP, watch_seconds INT, device STRING")
-    return _run_append(spark, data_dir, "ingest_plays", schema,
-                       lambda df: df.withColumn("device", trim_lower("device")))
+    return _run_append(spark, data_dir, "ingest_plays", schema, lambda df: df)
 
 
 def stream_late_plays_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,8 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
 
     First arrivals more than a day late (or ahead of the server clock) go to
     a late sink.  The others are aggregated per micro-batch by (title, hour
-    of started_at, member) and merged into a versioned table, where play counts
-    and watch time add up.  With one row per viewer, distinct viewers stay exact and
+    of started_at, member) and merged into a table with a bucket per day, where play
+    counts and watch time add up.  With one row per viewer, distinct viewers stay exact and
     no row grows with a title's audience.  Because only first arrivals reach the
     merge, a play is counted once however often it is delivered.
     """
@@ -104,17 +106,20 @@ def stream_plays_per_movie_hourly(spark: SparkSession, data_dir: str) -> DataFra
         spark, root + "/late", None,
         lambda df: df.where(~_in_time()).select("play_id", "movie_id", "started_at", "received_at"))
 
-    def merge(current: DataFrame, plays: DataFrame) -> DataFrame:
-        batch = plays.where(_in_time())
-        part = (batch.withColumn("window_start", F.window("started_at", "1 hour").getField("start"))
+    def summarize(plays: DataFrame) -> DataFrame:
+        return (plays.where(_in_time())
+                .withColumn("window_start", F.window("started_at", "1 hour").getField("start"))
                 .groupBy(*keys)
                 .agg(F.count(F.lit(1)).alias("n_plays"),
                      F.coalesce(F.sum(ws), F.lit(0)).cast("bigint").alias("watch_seconds")))
+
+    def merge(current: DataFrame, part: DataFrame) -> DataFrame:
         return (current.unionByName(part).groupBy(*keys)
                 .agg(F.sum("n_plays").alias("n_plays"),
                      F.sum("watch_seconds").cast("bigint").alias("watch_seconds")))
 
-    count_handle, read = versioned_handler(spark, root, schema, merge)
+    count_handle, read = merging_handler(
+        BucketTable(spark, root, schema, by_day("window_start")), merge, summarize)
 
     def handle(plays: DataFrame, batch_id: int) -> None:
         late_handle(plays, batch_id)
@@ -131,23 +136,25 @@ def stream_member_watch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running play count, watch time and last start per member.
 
     Each micro-batch of first arrivals is aggregated per member and merged
-    into a versioned totals table (sums add, the latest start is a max), so a
+    into the totals table (sums add, the latest start is a max), so a
     totals row only ever grows and a replayed batch rewrites the same version.
     """
     ws = F.when(F.col("watch_seconds").between(0, 86400), F.col("watch_seconds"))
     schema = "member_id BIGINT, n_plays BIGINT, watch_seconds BIGINT, last_started_at TIMESTAMP"
 
-    def merge(current: DataFrame, plays: DataFrame) -> DataFrame:
-        part = plays.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+    def summarize(plays: DataFrame) -> DataFrame:
+        return plays.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
             F.count(F.lit(1)).alias("n_plays"),
             F.coalesce(F.sum(ws), F.lit(0)).cast("bigint").alias("watch_seconds"),
             F.max("started_at").alias("last_started_at"))
+
+    def merge(current: DataFrame, part: DataFrame) -> DataFrame:
         return (current.unionByName(part).groupBy("member_id")
                 .agg(F.sum("n_plays").alias("n_plays"),
                      F.sum("watch_seconds").cast("bigint").alias("watch_seconds"),
                      F.max("last_started_at").alias("last_started_at")))
 
-    return _run_versioned(spark, data_dir, "member_watch_totals", schema, merge)
+    return _run_merging(spark, data_dir, "member_watch_totals", schema, merge, summarize)
 
 
 def merge_sessions(current: DataFrame, plays: DataFrame, gap_seconds: int = 1800,
@@ -202,12 +209,14 @@ def stream_member_sessions(spark: SparkSession, data_dir: str, gap_minutes: int
     """Per-member viewing sessions with a 30-minute gap over the play stream.
 
     Each micro-batch of first arrivals (members only, not ahead of the server
-    clock, at most a day late) is merged into the versioned session table.
+    clock, at most a day late) is merged into the session table.
     """
     schema = "member_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_plays BIGINT"
 
+    def summarize(plays: DataFrame) -> DataFrame:
+        return plays.where(F.col("member_id").isNotNull() & _in_time()).select("member_id", "started_at")
+
     def merge(current: DataFrame, plays: DataFrame) -> DataFrame:
-        counted = plays.where(F.col("member_id").isNotNull() & _in_time())
-        return merge_sessions(current, counted.select("member_id", "started_at"), gap_minutes * 60)
+        return merge_sessions(current, plays, gap_minutes * 60)
 
-    return _run_versioned(spark, data_dir, "member_sessions", schema, merge)
+    return _run_merging(spark, data_dir, "member_sessions", schema, merge, summarize)

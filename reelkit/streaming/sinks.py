@@ -5,9 +5,9 @@ micro-batch and of earlier batches' outputs, written under the batch id:
 
 * append sinks write batch N to their own folder ``batch=N`` (overwritten
   if the batch is replayed after a failure), so every row lands once;
-* versioned tables (running totals, current ratings, windowed counts)
-  merge batch N into the latest committed version below N and write
-  version N as a complete table, so a replayed batch is never applied twice.
+* merged tables (running totals, current ratings, windowed counts) take batch N
+  by rewriting the buckets it touches, from the latest version below N, so a
+  replayed batch is never applied twice.
 
 The query's checkpoint records which batches are done; a restarted query
 continues after the last committed batch.
@@ -21,12 +21,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..sources.buckets import BucketTable
+from ..sources.sinks import path_exists
 from .state import first_arrival_batches
 
 # Folder segment naming the layout of checkpoints and state tables; a change
 # of a job's state layout bumps it, so old checkpoints are never resumed by
 # a job that cannot read them.
-STATE_LAYOUT = "layout3"
+STATE_LAYOUT = "layout4"
 
 
 @dataclass
@@ -37,28 +39,6 @@ class StreamJob:
     read_result: Callable[[], DataFrame]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def latest_committed_version(spark: SparkSession, root: str, below: int | None = None) -> int:
-    """Highest version folder of ``root`` with a success marker (0 when none),
-    optionally only among versions lower than ``below``."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return 0
-    best = 0
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if below is None or v < below:
-                best = max(best, v)
-    return best
-
-
 def append_handler(spark: SparkSession, root: str, schema: StructType | str | None,
                    transform: Callable[[DataFrame], DataFrame] = lambda df: df):
     """(handler, reader) of an append-only sink made of per-batch folders."""
@@ -68,30 +48,23 @@ def append_handler(spark: SparkSession, root: str, schema: StructType | str | No
         transform(df).write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
 
     def read() -> DataFrame:
-        fs, p, _ = _fs(spark, data)
-        if not fs.exists(p):
+        if not path_exists(spark, data):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(data).drop("batch")
 
     return handle, read
 
 
-def versioned_handler(spark: SparkSession, root: str, schema: str,
-                      merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """(handler, reader) of a table updated by merging each batch into a new version."""
-    tables = f"{root}/table"
-
-    def table(version: int) -> DataFrame:
-        if version <= 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{tables}/v={version}")
+def merging_handler(table: BucketTable, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                    summarize: Callable[[DataFrame], DataFrame] = lambda df: df):
+    """(handler, reader) of a table that takes each batch by merging it into the buckets it touches.
 
+    ``summarize`` turns a batch into what ``merge`` adds to the current rows.
+    """
     def handle(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        merged = merge(table(latest_committed_version(spark, tables, below=version)), df)
-        merged.write.mode("overwrite").parquet(f"{tables}/v={version}")
+        table.merge(summarize(df), merge, version=batch_id + 1)
 
-    return handle, lambda: table(latest_committed_version(spark, tables))
+    return handle, table.read
 
 
 def run_stream(job: StreamJob, first_arrival: tuple[str, str] | None = None,
