@@ -1,8 +1,11 @@
-"""Removal of repeated runs of lines.
+"""Removal of repeated runs of lines, by winnowing.
 
-The shortest runs of whole lines with ``MIN_WORDS`` words that start or end at each line get a hash.
-Together they cover every longer run, whatever the lengths of its lines, so it is repeated
-where they are: all places of a hash but the first are deleted.
+Each window of whole lines with just ``MIN_WORDS`` words selects the line with the least hash as its fingerprint.  Equal
+windows select equal lines, so a repeated passage always has a fingerprint that is selected in both
+places, and windows whose fingerprint is selected nowhere else need no further look.
+
+The others are joined by all their lines, on both sides of the fingerprint.  Windows start and end at every line,
+so together they cover a repeated passage to its ends; all its places but the first are deleted.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def shortest_runs(lines: DataFrame) -> DataFrame:
-    """doc_id, ``run`` (its line numbers) and ``key`` (hash of its lines) of the shortest runs at each line.
+    """doc_id, ``run`` (its line numbers), ``key`` (hash of its lines) and ``mark`` of the shortest runs at each line.
+
+    ``mark`` is the fingerprint: hash and number of the line with the least hash, the first of equal ones.
 
     A run from a line on misses the end of a passage, if less than ``MIN_WORDS`` words follow a long
     line there; the run that ends at the last line has it.
@@ -35,6 +40,7 @@ def shortest_runs(lines: DataFrame) -> DataFrame:
     def run(lines_of: WindowSpec) -> Column:
         return F.struct(F.collect_list("line").over(lines_of).alias("run"),
                         F.xxhash64(F.collect_list("hash").over(lines_of)).alias("key"),
+                        F.min(F.struct("hash", "line")).over(lines_of).alias("mark"),
                         F.sum("words").over(lines_of).alias("size"))
 
     document = Window.partitionBy("doc_id")
@@ -50,7 +56,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means in a document of smaller doc_id, or further up in the same one.  If a run overlaps
     its first place, the lines of the first place are not counted.
     """
-    runs = stored(shortest_runs(text_lines(docs)), "runs").withColumn(
+    runs = stored(shortest_runs(text_lines(docs)).select("doc_id", "run", "key", "mark.*"), "runs")
+    places = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("a"),
+                                      F.max(F.struct("doc_id", "line")).alias("b"))
+    shared = stored(places.where("a <> b").select("hash"), "fingerprints")
+    runs = runs.join(shared, "hash").select("doc_id", "run", "key").withColumn(
         "place", F.struct("doc_id", F.element_at("run", 1).alias("line"), F.element_at("run", -1).alias("last")))
     firsts = runs.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("final")).where(
         "first <> final").drop("final")
