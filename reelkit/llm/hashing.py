@@ -50,11 +50,11 @@ def join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0xD1342543DE82EF95) + right)
 
 
-def tokens(column: pa.Array, classes: np.ndarray = WORDS, fold: bool = True,
+def tokens(column: pa.Array, classes: np.ndarray = WORDS, fold: bool = True, chunk: int = CHUNK_BYTES,
            ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For chunks of rows: first row, token hashes, and where each row's tokens start (and end).
 
-    Null texts have no tokens.  With ``fold``, A-Z count as a-z.
+    Null texts have no tokens.  With ``fold``, A-Z count as a-z.  A chunk has ``chunk`` bytes or a single text.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     _, ends, data = column.buffers()
@@ -62,7 +62,7 @@ def tokens(column: pa.Array, classes: np.ndarray = WORDS, fold: bool = True,
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        after = int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, side="right")) - 1
+        after = int(np.searchsorted(ends, ends[row] + chunk, side="right")) - 1
         after = min(max(after, row + 1), len(column))
         text = data[ends[row]:ends[after]]
         yield row, *_chunk(FOLD_CASE[text] if fold else text, classes,

@@ -31,6 +31,8 @@ MIN_COUNT = 3
 COMMON_SHARE = 5e-7
 # Size of a filter, in words of 64 bits.  A full one lets more rows through, but never loses any.
 FILTER_WORDS = 1 << 21
+# Bytes of text handled at once: each takes some twenty bytes of memory for every length.
+CHUNK = 1 << 20
 DISCOUNT = 0.5
 # A state must shorten the code of its next words by so many nats for each of them.
 MIN_GAIN = 1.0
@@ -76,7 +78,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sums in gathered(
                 with_end(hashes, rows)[0][None, :] for batch in batches
-                for _, hashes, rows in tokens(batch.column("text"))):
+                for _, hashes, rows in tokens(batch.column("text"), chunk=CHUNK)):
             yield pa.RecordBatch.from_arrays([signed(keys[0]), sums], names=["key", "n"])
 
     return (docs.select("text").mapInArrow(count, "key BIGINT, n BIGINT")
@@ -88,7 +90,7 @@ def count_sequences(docs: DataFrame, shorter: DataFrame, length: int) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(filter_of(shorter))
 
     def occurrences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, hashes, rows in tokens(batch.column("text")):
+        for _, hashes, rows in tokens(batch.column("text"), chunk=CHUNK):
             *_, (_, _, parts) = islice(sequences(*with_end(hashes, rows)), length)
             # A sequence is frequent only if it is so without its first and without its last word.
             yield parts[:, passes(shared.value, parts[0]) & passes(shared.value, parts[1])]
@@ -245,7 +247,7 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id") -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values, others = shared.value
         for batch in batches:
-            for first, hashes, rows in tokens(batch.column("text")):
+            for first, hashes, rows in tokens(batch.column("text"), chunk=CHUNK):
                 hashes, rows = with_end(hashes, rows)
                 size = len(rows) - 1
                 result, rest = np.zeros((3, size)), []

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def part_count(spark: SparkSession) -> int:
-    """Parts for a shuffle: several for each of its partitions, so that each part is small."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """As many parts as a shuffle has partitions, which are set so that each fits in a task's memory."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
