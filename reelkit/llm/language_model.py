@@ -203,15 +203,22 @@ def looked_up(requests: DataFrame, tree: DataFrame) -> DataFrame:
             keys, rows = keys[order], rows[order]
             yield packing.dealt(packing.part_of(keys, parts), keys, rows)
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            yield packing.dealt(packing.part_of(keys[order], parts), keys[order],
+                                *[batch.column(c).to_numpy()[order] for c in names])
+
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
         keys, rows = packing.gathered(asked, np.uint64, np.int64)
-        known = part.column("key").to_numpy().view(np.uint64)
+        known, *values = packing.gathered(part, np.uint64, *[np.float64] * len(names))
         order = np.argsort(known)
         at = np.searchsorted(known[order], keys)
         hit = at < len(known)
         hit[hit] = known[order[at[hit]]] == keys[hit]
         rows, index = np.unique(rows[hit], return_inverse=True)
-        sums = [np.bincount(index, part.column(c).to_numpy()[order[at[hit]]], len(rows)) for c in names]
+        sums = [np.bincount(index, x[order[at[hit]]], len(rows)) for x in values]
         # Back to where the rows came from.
         return pa.Table.from_batches([packing.dealt(rows >> 33, rows, *sums)])
 
@@ -221,8 +228,7 @@ def looked_up(requests: DataFrame, tree: DataFrame) -> DataFrame:
         return pa.table([rows, *[np.bincount(index, x, len(rows)) for x in sums]],
                         names=["row", *[f"rest_{c}" for c in names]])
 
-    tree = tree.select(packing.part_of_column("key", parts).alias("part"), "key",
-                       *[F.col(c).cast("double").alias(c) for c in names])
+    tree = tree.select("key", *[F.col(c).cast("double").alias(c) for c in names]).mapInArrow(spread, packing.schema(4))
     return (requests.mapInArrow(ask, packing.schema(2)).groupBy("part").cogroup(tree.groupBy("part"))
             .applyInArrow(answer, packing.schema(4)).groupBy("part")
             .applyInArrow(add_up, "row BIGINT, " + ", ".join(f"rest_{c} DOUBLE" for c in names)))
