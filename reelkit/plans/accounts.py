@@ -1,12 +1,14 @@
-"""Accounts over time: how many streams ran at once, to find accounts shared between households."""
+"""Accounts that stand out: streams that ran at once, and activity unlike that of other members."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import ACTIVITY_START, utc_ts
 from ..operators.dedup import PLAY_TIE_ORDER, distinct_plays
+from ..operators.member_features import with_aggregates
 from ..operators.timeline import MICROS_PER_SECOND, change, running_totals
 from ..sources.tables import read_table
 
@@ -65,3 +67,58 @@ SELECT member_id, MAX(n)::BIGINT AS peak_streams,
        COALESCE(SUM(until - t) FILTER (n >= 2), 0) / 1e6 AS overlap_seconds
 FROM levels GROUP BY member_id
 """
+
+
+ACTIVITY_COUNTS = ("n_plays", "n_titles", "n_impressions", "n_clicks", "n_rated", "n_reviews")
+# Squared distance that 0.1% of normally distributed members exceed (chi-square, six degrees of freedom).
+UNUSUAL_BEYOND = 22.458
+
+
+def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six counts for every member, of distinct things so that repeated rows change nothing."""
+    def per_member(table: str, **counted: Column) -> DataFrame:
+        return (read_table(spark, data_dir, table).where(F.col("member_id").isNotNull())
+                .groupBy("member_id").agg(*[F.countDistinct(c).alias(n) for n, c in counted.items()]))
+
+    return with_aggregates(read_table(spark, data_dir, "members").select("member_id"), [
+        per_member("plays", n_plays=F.col("play_id"), n_titles=F.col("movie_id")),
+        per_member("impressions", n_impressions=F.col("imp_id"),
+                   n_clicks=F.when(F.col("clicked") == 1, F.col("imp_id"))),
+        per_member("ratings", n_rated=F.col("movie_id")),
+        per_member("reviews", n_reviews=F.col("review_id"))], ACTIVITY_COUNTS)
+
+
+def squared_distance(rows: DataFrame, values: list[Column]) -> Column | None:
+    """Squared Mahalanobis distance of each row's ``values`` from their mean; None if it is undefined.
+
+    Only the means and covariances come to the driver; the distance itself is a column expression.
+    """
+    k = len(values)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    moments = rows.agg(*[F.avg(v) for v in values], *[F.covar_samp(values[i], values[j]) for i, j in pairs]).first()
+    if any(m is None or not np.isfinite(m) for m in moments):
+        return None
+    covariance = np.zeros((k, k))
+    for (i, j), c in zip(pairs, moments[k:]):
+        covariance[i, j] = covariance[j, i] = c
+    if np.linalg.matrix_rank(covariance, hermitian=True) < k:
+        return None
+    inverse = np.linalg.inv(covariance)
+    off = [v - F.lit(m) for v, m in zip(values, moments)]
+    return sum(float(inverse[i, j]) * (1 if i == j else 2) * off[i] * off[j] for i, j in pairs)
+
+
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's distance from the average member over six activity counts, on a log scale.
+
+    The distance allows for counts that rise together: many plays with few titles can stand out more
+    than many of both.  It is null if some count is the same for all members or follows from the others.
+    """
+    counts = activity_counts(spark, data_dir).persist()
+    square = squared_distance(counts, [F.log1p(c) for c in ACTIVITY_COUNTS])
+    if square is None:
+        square = F.lit(None).cast("double")
+    # Rounding can leave a member at the very mean slightly below zero.
+    return counts.withColumn("_square", square).select(
+        "member_id", *ACTIVITY_COUNTS, F.sqrt(F.greatest("_square", F.when(F.col("_square").isNotNull(), 0.0)))
+        .alias("distance"), (F.col("_square") > UNUSUAL_BEYOND).alias("unusual"))

@@ -207,11 +207,14 @@ SELECT genre, n, rmse, mae, CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2 FROM
 """
 
 
-def _ranked_titles(train: DataFrame) -> DataFrame:
-    """Titles by number of training pairs, descending, ties by id: (movie_id, pop_rank)."""
-    counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("n"), F.asc("movie_id"))
-    return counts.select("movie_id", F.row_number().over(w).alias("pop_rank"))
+def _top_titles(counts: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` titles with the most training pairs, ties by id: (movie_id, pop_rank).
+
+    Every task hands on its own ``depth`` best titles, so the catalog is never sorted in one place.
+    """
+    order = [F.desc("n"), F.asc("movie_id")]
+    return (counts.orderBy(*order).limit(depth)
+            .select("movie_id", F.row_number().over(Window.orderBy(*order)).alias("pop_rank")))
 
 
 def popularity_baseline_precision_at_10(spark: SparkSession, data_dir: str,
@@ -230,15 +233,15 @@ def popularity_baseline_precision_at_10(spark: SparkSession, data_dir: str,
         "is_test", _pair_is_test())
     train = cur.where(~F.col("is_test")).select("member_id", "movie_id")
     relevant = cur.where(F.col("is_test") & (F.col("rating") >= 4)).select("member_id", "movie_id")
-    ranked = _ranked_titles(train).cache()
-    n_titles = ranked.count()
+    counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).cache()
+    n_titles = counts.count()
     rel_counts = relevant.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_relevant"))
     pending = rel_counts.select("member_id")
     hits_parts = []
     depth = 2 * k
     while True:
         final = depth >= n_titles
-        top = ranked.where(F.col("pop_rank") <= depth)
+        top = _top_titles(counts, depth)
         seen = (train.join(pending, "member_id", "left_semi")
                 .join(top, "movie_id").select("member_id", "pop_rank"))
         n_seen = seen.groupBy("member_id").agg(F.count(F.lit(1)).alias("c"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same
-from reelkit.plans import (accounts, activity, catalog, erasure, features, impressions, ingest, profiling,
-                           regression)
+from reelkit.plans import (accounts, activity, catalog, erasure, features, impressions, ingest, membership,
+                           profiling, regression, royalties)
 
 CASES = [
     (regression.spend_regression_by_plan, regression.SPEND_REGRESSION_BY_PLAN_SQL),
@@ -37,6 +37,9 @@ CASES = [
     (accounts.concurrent_streams_per_member, accounts.CONCURRENT_STREAMS_PER_MEMBER_SQL),
     (impressions.impression_history_features, impressions.IMPRESSION_HISTORY_FEATURES_SQL),
     (erasure.erase_deleted_members, erasure.ERASE_DELETED_MEMBERS_SQL),
+    (membership.member_profile_history, membership.MEMBER_PROFILE_HISTORY_SQL),
+    (membership.member_survival_curve, membership.MEMBER_SURVIVAL_CURVE_SQL),
+    (royalties.title_royalty_shares, royalties.TITLE_ROYALTY_SHARES_SQL),
 ]
 
 
