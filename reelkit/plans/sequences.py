@@ -19,8 +19,9 @@ def frequent_orders(visits: DataFrame, min_support: float) -> DataFrame:
 
     ``visits`` has one row per member and title: (member_id, movie_id, at).  Lists of one title are
     included.  A title below the support cannot be in any list, so only frequent ones enter the members'
-    histories.  There are at most (titles per member / ``min_support``) of these, which bounds the longest
-    history whatever a shared account has watched.  Returns titles, n_members and support.
+    histories.  There are about (mean titles per member / ``min_support``) of these at most.  That bounds the
+    longest history, whatever a shared account has watched, and the list sent to every task, so that the visits
+    of a popular title stay spread.  Returns titles, n_members and support.
     """
     total = visits.select("member_id").distinct().count()
     # One member fewer than needed passes here, so that rounding loses nothing; the last filter is exact.
@@ -28,7 +29,7 @@ def frequent_orders(visits: DataFrame, min_support: float) -> DataFrame:
     frequent = (visits.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= fewest).select("movie_id"))
     # Titles reached at the same instant have no order: they form one step.
-    steps = visits.join(frequent, "movie_id").groupBy("member_id", "at").agg(
+    steps = visits.join(F.broadcast(frequent), "movie_id").groupBy("member_id", "at").agg(
         F.collect_list("movie_id").alias("titles"))
     histories = (steps.groupBy("member_id").agg(F.sort_array(F.collect_list(F.struct("at", "titles"))).alias("h"))
                  .select(F.col("h.titles").alias("sequence"))).persist()
