@@ -2,10 +2,11 @@
 
 Every document gets a rate between 0 and ``cap``, the expected number of times
 that the mix takes it.  Among all rates that give each source its target number
-of words, entropy balancing picks those of the highest entropy.  Their form is
-``cap / (1 + exp(-tilt * pull))`` with one tilt for each source, found by Newton steps
-on the convex dual problem.  ``pull`` is words / (words + mean words): long
-documents respond more, but never so much that a smaller source loses them all.
+of words, entropy balancing picks those of the highest entropy, where each document's entropy is
+weighted by its words plus the mean words.  Their form is ``cap / (1 + exp(-tilt * pull))`` with one
+tilt for each source, found by Newton steps on the convex dual problem.  The weights make ``pull``
+words / (words + mean words): long documents respond more, but never so much that a smaller source
+loses them all.
 """
 
 from __future__ import annotations
@@ -175,10 +176,15 @@ def balance(docs: DataFrame, words: str, source: str, key: str, weights: Sequenc
 
 
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, cap: int = 2) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, source and others), each as often as the mix takes it."""
-    words, = unused(docs, "words")
-    counted = docs.withColumn(words, F.regexp_count("text", F.lit(WORD)))
-    mixed = balance(counted, words, "source", "doc_id", weights, share, cap)
+    """The rows of ``docs`` (doc_id, text, source and others), each as often as the mix takes it.
+
+    Rows without a doc_id are drawn by their text instead.
+    """
+    words, key = unused(docs, "words", "key")
+    counted = docs.withColumns({
+        words: F.regexp_count("text", F.lit(WORD)),
+        key: F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text")))})
+    mixed = balance(counted, words, "source", key, weights, share, cap)
     again, = unused(mixed, "again")
     return (mixed.withColumn(again, F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select(*[col(c) for c in docs.columns]))

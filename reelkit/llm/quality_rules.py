@@ -115,10 +115,10 @@ def passing_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts fail, null languages and sources form groups of their own, repeated
     rows pass or fail alike, and an empty table gives an empty result.
     """
-    packed = docs.select(F.struct(*[col(c) for c in docs.columns]).alias("row"),
-                         "lang", "source", measures(F.col("text")).alias("measures"))
-    limits = thresholds(docs.select("lang", "source", measures(F.col("text")).alias("measures")))
-    return judge(packed, limits).where("kept").select("row.*")
+    # Written once, so that finding the limits and applying them measure each text only once.
+    measured = stored(docs.select(F.struct(*[col(c) for c in docs.columns]).alias("row"),
+                                  "lang", "source", measures(F.col("text")).alias("measures")), "measured")
+    return judge(measured, thresholds(measured)).where("kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
