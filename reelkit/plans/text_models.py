@@ -1,23 +1,23 @@
 """Models over review text: sentiment naive Bayes, topics (LDA), term vectors (word2vec).
 
 Text preparation inside saved pipelines is MLlib-native (a lower-casing regex
-tokenizer with the same token rule as the rest of the library, n-grams,
-vocabulary counts), so a loaded model needs only cleaned text.
+tokenizer with the same token rule as the rest of the library, n-grams), so a
+loaded model needs only cleaned text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import TOKEN, text_fold
+from ..operators.naive_bayes import fit_term_weights, log_odds
 from ..operators.topk import top_k_per_group
 from ..session import work_dir
 from ..sources.sinks import write_table
@@ -27,23 +27,27 @@ from .reviews import cleaned_reviews, review_tokens
 WHOLE_VOCABULARY = (1 << 31) - 1
 
 
-def text_feature_stages(min_df: float = 1.0) -> list:
-    """Cleaned text -> unigram and bigram counts, as saved pipeline stages."""
-    return [
+def word_and_pair_stages() -> PipelineModel:
+    """Cleaned text -> its words and its pairs of neighbouring words, in lower case."""
+    return PipelineModel([
         RegexTokenizer(inputCol="body_clean", outputCol="words", pattern=TOKEN, gaps=False,
                        toLowercase=True, minTokenLength=1),
-        NGram(n=2, inputCol="words", outputCol="bigrams"),
-        CountVectorizer(inputCol="words", outputCol="uni_tf", vocabSize=WHOLE_VOCABULARY, minDF=min_df),
-        CountVectorizer(inputCol="bigrams", outputCol="bi_tf", vocabSize=WHOLE_VOCABULARY, minDF=min_df),
-        VectorAssembler(inputCols=["uni_tf", "bi_tf"], outputCol="features"),
-    ]
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")])
+
+
+def score_sentiment(reviews: DataFrame, model_dir: str, keys: list[str]) -> DataFrame:
+    """Log odds of a positive text for rows with ``body_clean``, by the model saved in ``model_dir``."""
+    prepared = PipelineModel.load(f"{model_dir}/text").transform(reviews)
+    return log_odds(prepared, "terms", keys, reviews.sparkSession.read.parquet(f"{model_dir}/terms"))
 
 
 def review_sentiment_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on review text: positive (4-5 stars) vs negative (1-2).
 
     Copies of a text are reduced to the smallest review_id, and the split is
-    by a hash of the cleaned text, so no text appears on both sides.
+    by a hash of the cleaned text, so no text appears on both sides.  The model is saved as its
+    text preparation and a table of terms, and the test texts are scored by the saved copy.
     """
     rev = (cleaned_reviews(spark, data_dir, ("stars",))
            .where((F.col("body_clean") != "") & F.col("stars").isin(1, 2, 4, 5)))
@@ -55,13 +59,14 @@ def review_sentiment_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
     write_table(examples, path)
     examples = spark.read.parquet(path)
     train, test = examples.where(~F.col("is_test")), examples.where(F.col("is_test"))
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                    smoothing=1.0)
-    model = Pipeline(stages=[*text_feature_stages(min_df=2.0), nb]).fit(train)
-    model.write().overwrite().save(work_dir(spark, data_dir, "models", "sentiment_nb"))
-    scored = model.transform(test)
-    r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"),
-                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    model_dir = work_dir(spark, data_dir, "models", "sentiment_nb")
+    preparation = word_and_pair_stages()
+    preparation.write().overwrite().save(f"{model_dir}/text")
+    write_table(fit_term_weights(preparation.transform(train), "terms", "label"), f"{model_dir}/terms")
+    right = (F.col("log_odds") > 0).cast("double") == F.col("label")
+    r = score_sentiment(test, model_dir, ["review_id", "label"]).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"),
+        F.avg(right.cast("double")).alias("acc")).first()
     return spark.createDataFrame([(train.count(), int(r["n"]), float(r["rate"] or 0.0),
                                    float(r["acc"] or 0.0))],
                                  "n_train bigint, n_test bigint, test_positive_rate double, "
@@ -69,15 +74,17 @@ def review_sentiment_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lda_review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 40,
-                      seed: int = 17, passes: int = 10) -> DataFrame:
+                      seed: int = 17, passes: int = 10, min_share: float = 1e-5) -> DataFrame:
     """Topic mixture of every review from an online LDA model over term counts.
 
     Rows: review_id, topic (the most probable one) and topic_mixture, the
     review's topic proportions.  The fitted model and each topic's top terms
-    are saved next to the job's outputs.
+    are saved next to the job's outputs.  Topics are made of terms in at least two reviews and
+    ``min_share`` of all: the model holds a number for each topic and term on the driver, and
+    a share keeps their number in bounds however many reviews there are.
     """
     toks = review_tokens(spark, data_dir)
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0, maxDF=0.5,
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=max(2.0, min_share * toks.count()), maxDF=0.5,
                          vocabSize=WHOLE_VOCABULARY).fit(toks)
     counts = cv.transform(toks).cache()
     # All steps together draw each review about ``passes`` times, at any size of the table.
