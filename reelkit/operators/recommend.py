@@ -4,8 +4,9 @@
 factor products.  Items a user has already seen must be skipped, so users are
 first asked for ``k`` plus (almost) their number of seen items: one pass with
 ``k`` plus the 99th percentile of seen counts serves nearly everyone, and
-the few users who have seen more get a second pass restricted to them with a
-list long enough to hold ``k`` unseen items.  MLlib scores every user against every
+the few users who have seen more get further passes, each for the users whose need is
+at most twice that of the pass before, so that one heavy user does not lengthen the
+lists of the others.  MLlib scores every user against every
 item, block by block, and keeps only the top lists.
 """
 
@@ -38,14 +39,19 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, k: int, user: str, item:
     n_items = model.itemFactors.count()
     counts = seen.groupBy(user).agg(F.count(F.lit(1)).alias("n_seen"))
     p99 = counts.approxQuantile("n_seen", [0.99], 0.001)
-    first_k = int(min(n_items, k + (p99[0] if p99 else 0)))
-    recs = _explode(model.recommendForAllUsers(max(first_k, 1)), user, item)
-    deep = counts.where(F.col("n_seen") > first_k - k)
-    if deep.limit(1).count():
-        second_k = int(min(n_items, k + deep.agg(F.max("n_seen")).first()[0]))
-        users = deep.select(user)
-        extra = _explode(model.recommendForUserSubset(users, second_k), user, item)
-        recs = recs.join(users, user, "left_anti").unionByName(extra)
+    length = int(max(1, min(n_items, k + (p99[0] if p99 else 0))))
+    recs = _explode(model.recommendForAllUsers(length), user, item)
+    longest = min(n_items, k + (counts.agg(F.max("n_seen")).first()[0] or 0))
+    if length < longest:
+        recs = recs.join(counts.where(F.col("n_seen") > length - k), user, "left_anti")
+    while length < longest:
+        longer = min(2 * length, longest)
+        band = F.col("n_seen") > length - k
+        if longer < longest:
+            band = band & (F.col("n_seen") <= longer - k)
+        users = counts.where(band).select(user)
+        recs = recs.unionByName(_explode(model.recommendForUserSubset(users, longer), user, item))
+        length = longer
     fresh = recs.join(seen.select(user, item), [user, item], "left_anti")
     w = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
     return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
