@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import TRAIN_TEST_BOUNDARY, utc_ts
 from ..operators.dedup import PLAY_TIE_ORDER, current_ratings, distinct_plays
-from ..operators.recommend import check_int_ids, recommend_unseen
+from ..operators.recommend import number_ids, original_ids, recommend_unseen
 from ..session import work_dir
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -25,16 +25,18 @@ DEFAULT_REG = 0.1
 
 
 def _als(rank: int, reg: float, implicit: bool = False, alpha: float = 1.0) -> ALS:
+    # Each checkpoint lets Spark delete the shuffle files of the iterations before it.
     return ALS(userCol="member_id", itemCol="movie_id", ratingCol="rating", rank=rank,
                regParam=reg, maxIter=15, implicitPrefs=implicit, alpha=alpha, seed=13,
-               coldStartStrategy="drop", nonnegative=False)
+               coldStartStrategy="drop", nonnegative=False, checkpointInterval=3)
 
 
-def _rating_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rating_frame(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Current ratings with ids that ALS accepts, and the numbers of ids that it does not (see ``number_ids``)."""
     cur = current_ratings(read_table(spark, data_dir, "ratings")).select(
         "member_id", "movie_id", "rating")
-    check_int_ids(cur, "member_id", "movie_id")
-    return cur.withColumn("is_test", ((F.col("member_id") + F.col("movie_id")) % 5) == 0)
+    cur = cur.withColumn("is_test", (F.col("member_id") % 5 + F.col("movie_id") % 5) % 5 == 0)
+    return number_ids(cur, work_dir(spark, data_dir, "models", f"{name}_ids"), "member_id", "movie_id")
 
 
 def holdout_rmse(train: DataFrame, test: DataFrame, rank: int, reg: float) -> tuple[float, float]:
@@ -58,7 +60,8 @@ def als_top10_recommendations(spark: SparkSession, data_dir: str, k: int = 10,
     saved.  Titles without any rating have no factors: they are offered
     (score 0) only to members for whom fewer than ``k`` rated titles remain.
     """
-    ratings = _rating_frame(spark, data_dir).cache()
+    ratings, numbers = _rating_frame(spark, data_dir, "als_ratings")
+    ratings = ratings.cache()
     rmse, base = holdout_rmse(ratings.where(~F.col("is_test")), ratings.where(F.col("is_test")),
                               rank, reg)
     write_table(spark.createDataFrame([(rank, reg, rmse, base)],
@@ -67,7 +70,8 @@ def als_top10_recommendations(spark: SparkSession, data_dir: str, k: int = 10,
     model = _als(rank, reg).fit(ratings)
     model.write().overwrite().save(work_dir(spark, data_dir, "models", "als_ratings"))
     seen = ratings.select("member_id", "movie_id")
-    recs = recommend_unseen(model, seen, k, "member_id", "movie_id")
+    recs = original_ids(recommend_unseen(model, seen, k, "member_id", "movie_id"), numbers)
+    seen = original_ids(seen, numbers)
     recs = _fill_with_unrated_titles(spark, data_dir, recs, seen, k)
     path = work_dir(spark, data_dir, "tables", "als_recommendations")
     write_table(recs, path)
@@ -102,7 +106,7 @@ ALS_GRID_REGS = (0.05, 0.1, 0.3)
 
 def tune_als_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE of ALS models over ranks and regularisation; the best is flagged."""
-    ratings = _rating_frame(spark, data_dir).cache()
+    ratings = _rating_frame(spark, data_dir, "als_grid")[0].cache()
     train, test = ratings.where(~F.col("is_test")), ratings.where(F.col("is_test"))
     rows = []
     for rank in ALS_GRID_RANKS:
@@ -126,10 +130,12 @@ def implicit_als_from_plays(spark: SparkSession, data_dir: str, k: int = 10, ran
         F.col("member_id").isNotNull() & (F.col("started_at") < utc_ts(TRAIN_TEST_BOUNDARY)))
     counts = (plays.groupBy("member_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("rating", F.log1p(F.col("n").cast("double"))).cache())
-    check_int_ids(counts, "member_id", "movie_id")
+    counts, numbers = number_ids(counts, work_dir(spark, data_dir, "models", "als_implicit_plays_ids"),
+                                 "member_id", "movie_id")
     model = _als(rank, reg, implicit=True, alpha=alpha).fit(counts)
     model.write().overwrite().save(work_dir(spark, data_dir, "models", "als_implicit_plays"))
-    recs = recommend_unseen(model, counts.select("member_id", "movie_id"), k, "member_id", "movie_id")
+    recs = original_ids(recommend_unseen(model, counts.select("member_id", "movie_id"), k,
+                                         "member_id", "movie_id"), numbers)
     path = work_dir(spark, data_dir, "tables", "implicit_recommendations")
     write_table(recs, path)
     return spark.read.schema("member_id BIGINT, movie_id BIGINT, rank INT, score DOUBLE").parquet(path)

@@ -1,4 +1,4 @@
-"""Unseen-item lists of light and very heavy users against all scores of a small model."""
+"""Unseen-item lists against all scores of a small model, and factor models of ids beyond 32 bits."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from reelkit.operators.recommend import recommend_unseen
+from reelkit.operators.recommend import best_unseen, recommend_unseen
+from reelkit.plans import recommend
 
 
 def test_lists_match_all_scores(spark):
@@ -31,3 +32,39 @@ def test_lists_match_all_scores(spark):
         assert [score for _, _, score in mine] == pytest.approx(scores, abs=1e-4)
         assert not any((r["id"], item) in known for _, item, _ in mine)
     assert not got
+
+
+def test_best_scores_of_long_rows():
+    scores = np.random.default_rng(4).normal(size=(50, 3001)).astype(np.float32)
+    scores[:, ::7] = -np.inf
+    found = np.sort(np.take_along_axis(scores, best_unseen(scores, 5), axis=1), axis=1)
+    assert (found == np.sort(scores, axis=1)[:, -5:]).all()
+
+
+@pytest.fixture(scope="module")
+def wide_ids(spark, tmp_path_factory):
+    """Made-up ratings and plays of members and titles whose ids need 64 bits, some of them negative."""
+    folder = tmp_path_factory.mktemp("wide-ids")
+    rng = random.Random(6)
+    members = [7 * 10**12 + i for i in range(40)] + [-3 - i for i in range(5)]
+    titles = [9 * 10**15 + i for i in range(30)]
+    pairs = [(m, t) for m in members for t in rng.sample(titles, 12)]
+    spark.createDataFrame([(m, t, (m + t) % 9 / 2 + 0.5) for m, t in pairs],
+                          "member_id BIGINT, movie_id BIGINT, rating DOUBLE").selectExpr(
+        "*", "timestamp'2026-03-01' AS rated_at").write.parquet(f"{folder}/ratings.parquet")
+    spark.createDataFrame([(i, m, t) for i, (m, t) in enumerate(pairs)],
+                          "play_id BIGINT, member_id BIGINT, movie_id BIGINT").selectExpr(
+        "*", "timestamp'2026-03-01' AS started_at", "timestamp'2026-03-02' AS received_at",
+        "600 AS watch_seconds").write.parquet(f"{folder}/plays.parquet")
+    spark.createDataFrame([(t,) for t in titles], "movie_id BIGINT").write.parquet(f"{folder}/movies.parquet")
+    return str(folder), pairs, members, titles
+
+
+@pytest.mark.parametrize("job", [recommend.als_top10_recommendations])
+def test_recommendations_keep_wide_ids(spark, wide_ids, job):
+    folder, pairs, members, titles = wide_ids
+    rows = job(spark, folder).collect()
+    assert {r["member_id"] for r in rows} == set(members)
+    assert len(rows) == len({(r["member_id"], r["movie_id"]) for r in rows}) == 10 * len(members)
+    assert {r["movie_id"] for r in rows} <= set(titles)
+    assert not {(r["member_id"], r["movie_id"]) for r in rows} & set(pairs)
