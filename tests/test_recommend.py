@@ -68,3 +68,9 @@ def test_recommendations_keep_wide_ids(spark, wide_ids, job):
     assert len(rows) == len({(r["member_id"], r["movie_id"]) for r in rows}) == 10 * len(members)
     assert {r["movie_id"] for r in rows} <= set(titles)
     assert not {(r["member_id"], r["movie_id"]) for r in rows} & set(pairs)
+
+
+def test_grid_of_factor_models_takes_wide_ids(spark, wide_ids):
+    rows = recommend.tune_als_rank(spark, wide_ids[0]).collect()
+    assert len(rows) == 9 and sum(r["best"] for r in rows) == 1
+    assert all(r["rmse"] > 0 for r in rows)
