@@ -60,7 +60,7 @@ def wide_ids(spark, tmp_path_factory):
     return str(folder), pairs, members, titles
 
 
-@pytest.mark.parametrize("job", [recommend.als_top10_recommendations])
+@pytest.mark.parametrize("job", [recommend.als_top10_recommendations, recommend.implicit_als_from_plays])
 def test_recommendations_keep_wide_ids(spark, wide_ids, job):
     folder, pairs, members, titles = wide_ids
     rows = job(spark, folder).collect()
