@@ -29,10 +29,10 @@ def approx_similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """Each rated title's likely ten most similar titles, with their true cosines.
 
     Candidates come from a sampled self-join (thinning popular titles and
-    very active members); only candidates are scored exactly.
+    very active members); only candidates are scored exactly, most of them from the same join.
     """
     ratings = _ratings(spark, data_dir).cache()
-    cand = sampled_candidates(ratings, candidates=3 * k)
+    cand = sampled_candidates(ratings, candidates=3 * k, with_dots=True).cache()
     scored = pair_cosines(ratings, cand).where(F.col("cosine") > 0)
     ranked = top_k_per_group(both_directions(scored), "movie_id",
                              [F.desc("cosine"), F.asc("neighbour_id")], k)

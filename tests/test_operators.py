@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -226,3 +227,18 @@ def test_sampled_candidates_keep_common_raters_of_popular_titles(spark):
         "id div 2 AS member_id", "(id div 4000) * 2 + id % 2 AS movie_id", "4.0D AS rating")
     got = sampled_candidates(ratings, candidates=1, title_budget=20).collect()
     assert {tuple(r) for r in got} == {(2 * i, 2 * i + 1) for i in range(20)}
+
+
+def test_candidates_bring_the_dot_products_that_lost_nothing(spark):
+    """Titles 0 to 5 keep all raters, title 6 is thinned; every candidate still gets its true cosine."""
+    from reelkit.operators.similarity import pair_cosines, sampled_candidates
+    rows = [(m, t, (m * t) % 10 / 2 + 0.5) for m in range(60) for t in range(7) if t == 6 or m % (t + 2) == 0]
+    ratings = spark.createDataFrame(rows, "member_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    found = sampled_candidates(ratings, title_budget=40, with_dots=True)
+    vectors = [{m: v for m, t, v in rows if t == title} for title in range(7)]
+    dots = {(a, b): sum(vectors[a][m] * vectors[b].get(m, 0) for m in vectors[a]) for a in range(7) for b in range(7)}
+    got = {(r["movie_a"], r["movie_b"]): r["dot"] for r in found.collect()}
+    assert len(got) == 21
+    assert got == {(a, b): None if b == 6 else dots[a, b] for a, b in got}
+    cosines = {(r["movie_a"], r["movie_b"]): r["cosine"] for r in pair_cosines(ratings, found).collect()}
+    assert cosines == pytest.approx({(a, b): dots[a, b] / (dots[a, a] * dots[b, b]) ** 0.5 for a, b in got})
