@@ -64,3 +64,15 @@ def test_scaling_uses_training_members_only(spark, sf_dir):
         got = job(spark, sf_dir).toPandas().set_index("member_id")[column]
         assert len(got) == len(want)
         assert (got.reindex(want.index) - want).abs().max() < 1e-9
+
+
+def test_jaccard_of_review_texts(spark):
+    from reelkit.plans.reviews import jaccard
+    texts = [("a slow film", "a slow film!"), ("ab", "ab"), ("ab", "abc"), ("好看好看好看", "好看好看好"), ("🎬🎬🎬🎬🎬x", "🎬🎬🎬🎬🎬y")]
+
+    def parts(text):
+        return {text[i:i + 5] for i in range(max(1, len(text) - 4))}
+
+    got = spark.createDataFrame(texts, "a STRING, b STRING").select("a", "b", jaccard("a", "b").alias("j")).collect()
+    assert {(r["a"], r["b"]): r["j"] for r in got} == {
+        (a, b): len(parts(a) & parts(b)) / len(parts(a) | parts(b)) for a, b in texts}
