@@ -31,7 +31,8 @@ def number_ids(df: DataFrame, folder: str, *cols: str) -> tuple[DataFrame, dict[
     ALS takes ids from 0 to 2^31 - 1.  A column with others gets numbers
     instead: ids are dealt to ``NUMBER_PARTS`` parts by hash and counted in
     each, so no task sees them all.  The numbers are written below
-    ``folder``, since a saved model is of no use without them.
+    ``folder``, since a saved model is of no use without them, and so are
+    the numbered rows.
     """
     r = df.agg(*[F.min(c).alias(f"{c}_lo") for c in cols],
                *[F.max(c).alias(f"{c}_hi") for c in cols]).first()
@@ -48,7 +49,7 @@ def number_ids(df: DataFrame, folder: str, *cols: str) -> tuple[DataFrame, dict[
             f"{folder}/{c}")
         df = (df.join(numbers[c].withColumnRenamed("id", c), c)
               .withColumn(c, F.col("number")).drop("number"))
-    return df, numbers
+    return materialize(df, f"{folder}/rows") if numbers else df, numbers
 
 
 def original_ids(df: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.time import TRAIN_TEST_BOUNDARY, utc_ts
 from ..operators.dedup import PLAY_TIE_ORDER, current_ratings, distinct_plays
 from ..operators.recommend import number_ids, original_ids, recommend_unseen
 from ..session import work_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import materialize, write_table
 from ..sources.tables import read_table
 
 DEFAULT_RANK = 10
@@ -25,10 +25,10 @@ DEFAULT_REG = 0.1
 
 
 def _als(rank: int, reg: float, implicit: bool = False, alpha: float = 1.0) -> ALS:
-    # Each checkpoint lets Spark delete the shuffle files of the iterations before it.
+    # A checkpoint holds only the titles' factors, and lets ALS delete the far larger shuffle files of its iteration.
     return ALS(userCol="member_id", itemCol="movie_id", ratingCol="rating", rank=rank,
                regParam=reg, maxIter=15, implicitPrefs=implicit, alpha=alpha, seed=13,
-               coldStartStrategy="drop", nonnegative=False, checkpointInterval=3)
+               coldStartStrategy="drop", nonnegative=False, checkpointInterval=1)
 
 
 def _rating_frame(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -36,17 +36,25 @@ def _rating_frame(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFr
     cur = current_ratings(read_table(spark, data_dir, "ratings")).select(
         "member_id", "movie_id", "rating")
     cur = cur.withColumn("is_test", (F.col("member_id") % 5 + F.col("movie_id") % 5) % 5 == 0)
-    return number_ids(cur, work_dir(spark, data_dir, "models", f"{name}_ids"), "member_id", "movie_id")
+    return _model_input(spark, data_dir, name, cur)
+
+
+def _model_input(spark: SparkSession, data_dir: str, name: str,
+                 pairs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """``pairs`` with ids that ALS accepts, written once, as models and lists read them many times."""
+    pairs = materialize(pairs, work_dir(spark, data_dir, "tables", f"{name}_pairs"))
+    return number_ids(pairs, work_dir(spark, data_dir, "models", f"{name}_ids"), "member_id", "movie_id")
 
 
 def holdout_rmse(train: DataFrame, test: DataFrame, rank: int, reg: float) -> tuple[float, float]:
     """RMSE of an ALS model and of the training mean on held-out pairs with known member and title."""
     model = _als(rank, reg).fit(train)
-    pred = model.transform(test)
+    pred = model.transform(test).select("rating", "prediction").cache()
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating",
                                predictionCol="prediction").evaluate(pred)
     mean = train.agg(F.avg("rating")).first()[0]
     base = pred.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    pred.unpersist()
     return float(rmse), float(base)
 
 
@@ -61,7 +69,6 @@ def als_top10_recommendations(spark: SparkSession, data_dir: str, k: int = 10,
     (score 0) only to members for whom fewer than ``k`` rated titles remain.
     """
     ratings, numbers = _rating_frame(spark, data_dir, "als_ratings")
-    ratings = ratings.cache()
     rmse, base = holdout_rmse(ratings.where(~F.col("is_test")), ratings.where(F.col("is_test")),
                               rank, reg)
     write_table(spark.createDataFrame([(rank, reg, rmse, base)],
@@ -106,7 +113,7 @@ ALS_GRID_REGS = (0.05, 0.1, 0.3)
 
 def tune_als_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE of ALS models over ranks and regularisation; the best is flagged."""
-    ratings = _rating_frame(spark, data_dir, "als_grid")[0].cache()
+    ratings = _rating_frame(spark, data_dir, "als_grid")[0]
     train, test = ratings.where(~F.col("is_test")), ratings.where(F.col("is_test"))
     rows = []
     for rank in ALS_GRID_RANKS:

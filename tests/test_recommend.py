@@ -70,6 +70,18 @@ def test_recommendations_keep_wide_ids(spark, wide_ids, job):
     assert not {(r["member_id"], r["movie_id"]) for r in rows} & set(pairs)
 
 
+@pytest.mark.parametrize("first", [5, 5 * 10**12])
+def test_models_read_stored_pairs(spark, tmp_path, first):
+    """Every pass of a model reads finished rows, instead of picking current ratings or joining numbers again."""
+    pairs = spark.range(first, first + 20).selectExpr("id AS member_id", "id % 4 AS movie_id", "1.5D AS rating")
+    rows, numbers = recommend._model_input(spark, str(tmp_path), "test", pairs.repartition(3, "movie_id"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted(rows.columns) == ["member_id", "movie_id", "rating"]
+    assert rows.where("member_id BETWEEN 0 AND 2147483647").select("member_id").distinct().count() == 20
+    assert set(numbers) == ({"member_id"} if first > 2**31 else set())
+
+
 def test_grid_of_factor_models_takes_wide_ids(spark, wide_ids):
     rows = recommend.tune_als_rank(spark, wide_ids[0]).collect()
     assert len(rows) == 9 and sum(r["best"] for r in rows) == 1
