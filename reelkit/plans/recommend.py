@@ -136,9 +136,8 @@ def implicit_als_from_plays(spark: SparkSession, data_dir: str, k: int = 10, ran
     plays = distinct_plays(read_table(spark, data_dir, "plays"), PLAY_TIE_ORDER).where(
         F.col("member_id").isNotNull() & (F.col("started_at") < utc_ts(TRAIN_TEST_BOUNDARY)))
     counts = (plays.groupBy("member_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("rating", F.log1p(F.col("n").cast("double"))).cache())
-    counts, numbers = number_ids(counts, work_dir(spark, data_dir, "models", "als_implicit_plays_ids"),
-                                 "member_id", "movie_id")
+              .withColumn("rating", F.log1p(F.col("n").cast("double"))))
+    counts, numbers = _model_input(spark, data_dir, "als_implicit_plays", counts)
     model = _als(rank, reg, implicit=True, alpha=alpha).fit(counts)
     model.write().overwrite().save(work_dir(spark, data_dir, "models", "als_implicit_plays"))
     recs = original_ids(recommend_unseen(model, counts.select("member_id", "movie_id"), k,
